@@ -1,9 +1,10 @@
 """Tolerant casts from delivered text to typed columns.
 
-Each cast is a single Spark expression, so a whole cast plan is one projection
-that runs inside generated code. Missing-value tokens are expected to be NULL
-already (see :func:`vaglio.sources.tables.null_na_tokens`); the casts treat
-NULL as missing and keep it.
+Each cast is one Spark SQL expression over a named text column, available as
+SQL text (``*_sql``, for building a whole cast plan in one projection) and as
+a :class:`~pyspark.sql.Column`. Missing-value tokens are expected to be NULL
+already (see :func:`vaglio.sources.tables.null_na_tokens`); the casts keep
+NULL as missing.
 
 Two casts reject bad input instead of hiding it: an integer column holding a
 real fraction, and a flag column holding anything but a flag, stop the job
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vaglio.functions.sql import ident, in_list, string
+
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -36,72 +39,84 @@ FALSE_TOKENS = ("False", "false", "0")
 
 CATEGORICAL_KEY = "vaglio.categorical"
 
-
-def to_category(column: Column, name: str) -> Column:
-    """Text kept unchanged and tagged categorical in the column metadata."""
-    return column.cast("string").alias(name, metadata={CATEGORICAL_KEY: True})
+EMPTY_LIST_SQL = "CAST(array() AS ARRAY<STRING>)"
 
 
-def to_text(column: Column) -> Column:
+def text_sql(name: str) -> str:
     """Text; NULL stays NULL."""
-    return column.cast("string")
+    return f"CAST({ident(name)} AS STRING)"
 
 
-def to_date(column: Column, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
+def date_sql(name: str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> str:
     """A date from text that matches one of ``formats`` and names a real day; otherwise NULL.
 
     With the default format the text must be exactly ``yyyy-MM-dd``: a bare
     year, a short month, padding or an impossible day such as 2019-02-30 give
     NULL. Further formats are tried in order.
     """
-    parsed = [F.try_to_date(column, fmt) for fmt in formats]
-    value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
+    c = ident(name)
+    parsed = [f"try_to_date({c}, {string(f)})" for f in formats]
+    value = parsed[0] if len(parsed) == 1 else f"coalesce({', '.join(parsed)})"
     if formats == ("yyyy-MM-dd",):
-        return F.when(column.rlike(ISO_DATE_PATTERN), value)
+        return f"CASE WHEN {c} RLIKE {string(ISO_DATE_PATTERN)} THEN {value} END"
     return value
 
 
-def to_long(column: Column, *, fail_on_fraction: bool = True) -> Column:
-    """A 64-bit integer from number text with a whole value.
+def number_text_sql(name: str) -> str:
+    """Number text as a 38-digit decimal (18 after the point); junk gives NULL.
 
-    ``7``, ``2019.0``, ``1e3`` and ``-1`` are accepted; junk gives NULL. The
-    text goes through a 38-digit decimal, which keeps values beyond 2^53
-    exact. A number with a non-zero fraction stops the job with an error, or
-    gives NULL when ``fail_on_fraction`` is false.
+    Going through a decimal keeps integers beyond 2^53 exact and lets
+    ``2019.0`` and ``1e3`` count as whole numbers.
     """
-    exact = F.when(column.rlike(NUMBER_PATTERN), column.try_cast("decimal(38,18)"))
-    whole = exact == F.floor(exact)
-    as_long = exact.try_cast("long")
-    if fail_on_fraction:
-        fraction = F.raise_error(F.concat(F.lit("not a whole number: "), column)).cast("long")
-        return F.when(exact.isNull(), F.lit(None).cast("long")).when(whole, as_long).otherwise(fraction)
-    return F.when(whole, as_long)
+    c = ident(name)
+    return f"try_cast(CASE WHEN {c} RLIKE {string(NUMBER_PATTERN)} THEN {c} END AS DECIMAL(38,18))"
 
 
-def to_double(column: Column) -> Column:
-    """A double from decimal number text; junk, NaN and infinity text give NULL."""
-    return F.when(column.rlike(NUMBER_PATTERN), column.try_cast("double"))
+def whole_to_long_sql(number: str, text_name: str, fail_on_fraction: bool = True) -> str:
+    """The integer value of the decimal expression ``number`` (see :func:`number_text_sql`).
+
+    A non-zero fraction stops the job with an error naming the text, or gives
+    NULL when ``fail_on_fraction`` is false; a value beyond 64 bits gives NULL.
+    """
+    whole = f"WHEN {number} = floor({number}) THEN try_cast({number} AS BIGINT)"
+    if not fail_on_fraction:
+        return f"CASE {whole} END"
+    error = f"CAST(raise_error(concat('not a whole number: ', {ident(text_name)})) AS BIGINT)"
+    return f"CASE WHEN {number} IS NULL THEN NULL {whole} ELSE {error} END"
 
 
-def nan_to_null(column: Column) -> Column:
-    """A double column with NaN turned into NULL."""
-    return F.when(~F.isnan(column), column)
+def long_sql(name: str, fail_on_fraction: bool = True) -> str:
+    """A 64-bit integer from number text with a whole value.
+
+    ``7``, ``2019.0``, ``1e3`` and ``-1`` are accepted; junk gives NULL; a
+    number with a non-zero fraction stops the job (or gives NULL). When
+    casting many columns, compute :func:`number_text_sql` in one projection
+    and :func:`whole_to_long_sql` in the next, so each text is parsed once.
+    """
+    return whole_to_long_sql(f"({number_text_sql(name)})", name, fail_on_fraction)
 
 
-def to_boolean(column: Column, *, fail_on_other: bool = True) -> Column:
+def double_sql(name: str) -> str:
+    """A double from decimal number text; junk, NaN and infinity text give NULL."""
+    c = ident(name)
+    return f"CASE WHEN {c} RLIKE {string(NUMBER_PATTERN)} THEN try_cast({c} AS DOUBLE) END"
+
+
+def boolean_sql(name: str, fail_on_other: bool = True) -> str:
     """A boolean from flag text: True/true/1 and False/false/0; NULL stays NULL.
 
     Any other text stops the job with an error, or gives NULL when
     ``fail_on_other`` is false.
     """
-    parsed = F.when(column.isin(*TRUE_TOKENS), F.lit(True)).when(column.isin(*FALSE_TOKENS), F.lit(False))
+    c = ident(name)
+    known = f"WHEN {c} IN {in_list(TRUE_TOKENS)} THEN true WHEN {c} IN {in_list(FALSE_TOKENS)} THEN false"
     if not fail_on_other:
-        return parsed
-    bad = F.raise_error(F.concat(F.lit("not a flag: "), column)).cast("boolean")
-    return F.when(column.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(parsed, bad))
+        return f"CASE {known} END"
+    error = f"CAST(raise_error(concat('not a flag: ', {c})) AS BOOLEAN)"
+    return f"CASE WHEN {c} IS NULL THEN NULL {known} ELSE {error} END"
 
 
-def parse_list(column: Column) -> Column:
+def list_sql(name: str) -> str:
     """A string array from a flat list literal of quoted strings; never NULL.
 
     Single or double quotes, backslash-escaped quotes and any spacing after
@@ -109,8 +124,36 @@ def parse_list(column: Column) -> Column:
     anything that is not such a literal (unclosed, not a list, nested, bare
     numbers) give an empty array.
     """
-    trimmed = F.regexp_replace(column, r",\s*\]\s*$", "]")
-    parsed = F.from_json(trimmed, "array<string>")
-    return F.when(column.rlike(LIST_PATTERN), F.coalesce(parsed, F.array().cast("array<string>"))).otherwise(
-        F.array().cast("array<string>")
-    )
+    c = ident(name)
+    trimmed = f"regexp_replace({c}, {string(r',\s*\]\s*$')}, ']')"
+    parsed = f"coalesce(from_json({trimmed}, 'array<string>'), {EMPTY_LIST_SQL})"
+    return f"CASE WHEN {c} RLIKE {string(LIST_PATTERN)} THEN {parsed} ELSE {EMPTY_LIST_SQL} END"
+
+
+def to_text(name: str) -> Column:
+    return F.expr(text_sql(name))
+
+
+def to_date(name: str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
+    return F.expr(date_sql(name, formats))
+
+
+def to_long(name: str, *, fail_on_fraction: bool = True) -> Column:
+    return F.expr(long_sql(name, fail_on_fraction))
+
+
+def to_double(name: str) -> Column:
+    return F.expr(double_sql(name))
+
+
+def to_boolean(name: str, *, fail_on_other: bool = True) -> Column:
+    return F.expr(boolean_sql(name, fail_on_other))
+
+
+def parse_list(name: str) -> Column:
+    return F.expr(list_sql(name))
+
+
+def to_category(name: str) -> Column:
+    """Text kept unchanged and tagged categorical in the column metadata."""
+    return F.col(ident(name)).cast("string").alias(name, metadata={CATEGORICAL_KEY: True})

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
+from vaglio.functions.sql import ident, string
+
 
 def col(name: str):
     """A column reference that is safe for any name (dots, spaces, case)."""
-    return F.col(f"`{name}`")
+    return F.col(ident(name))
 
 
 def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Project ``df`` onto ``names`` in the given order."""
-    return df.select(*[col(n) for n in names])
+    """Project ``df`` onto ``names`` in the given order (one call, however many names)."""
+    return df.selectExpr(*[ident(n) for n in names])
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     if missing:
         raise ValueError(f"cannot drop columns that do not exist: {missing}")
     drop = set(names)
-    return df.select(*[col(n) for n in df.columns if n not in drop])
+    return select_columns(df, [n for n in df.columns if n not in drop])
 
 
 def drop_columns_if_exists(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -39,7 +41,7 @@ def drop_columns_if_exists(df: DataFrame, names: Iterable[str]) -> DataFrame:
     drop = set(names)
     if not drop.intersection(df.columns):
         return df
-    return df.select(*[col(n) for n in df.columns if n not in drop])
+    return select_columns(df, [n for n in df.columns if n not in drop])
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -69,7 +71,5 @@ def null_mask(df: DataFrame, row_id: str, columns: Iterable[str] | None = None)
     (one generator per row), so it needs no shuffle.
     """
     names = [c for c in (columns if columns is not None else df.columns) if c != row_id]
-    cells = F.array(
-        *[F.struct(F.lit(n).alias("column_name"), col(n).isNull().alias("is_missing")) for n in names]
-    )
-    return df.select(col(row_id).alias(row_id), F.inline(cells))
+    cells = ", ".join(f"named_struct('column_name', {string(n)}, 'is_missing', {ident(n)} IS NULL)" for n in names)
+    return df.selectExpr(ident(row_id), f"inline(array({cells}))")

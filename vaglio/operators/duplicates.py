@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaglio.operators.columns import col
+from vaglio.functions.sql import ident
 
 
 def _compared(df: DataFrame, row_id: str, ignore: Iterable[str]) -> list[str]:
@@ -25,11 +25,8 @@ def _groups(df: DataFrame, row_id: str, ignore: Iterable[str]) -> tuple[DataFram
     partial row per task.
     """
     names = _compared(df, row_id, ignore)
-    keyed = df.select(
-        col(row_id).alias("_rid"),
-        F.xxhash64(*[col(n) for n in names]).alias("_fp"),
-        F.struct(*[col(n) for n in names]).alias("_k"),
-    )
+    listed = ", ".join(ident(n) for n in names)
+    keyed = df.selectExpr(f"{ident(row_id)} AS _rid", f"xxhash64({listed}) AS _fp", f"struct({listed}) AS _k")
     groups = (
         keyed.groupBy("_fp", "_k")
         .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaglio.functions.sql import ident
 from vaglio.operators.columns import col
 
 
@@ -14,15 +15,20 @@ def _counted(df: DataFrame, row_id: str, columns: Iterable[str] | None) -> list[
     return [c for c in (list(columns) if columns is not None else df.columns) if c != row_id]
 
 
+def gap_count_sql(names: Iterable[str]) -> str:
+    """SQL text: the number of NULL values among ``names`` in a row."""
+    return "(" + " + ".join(f"CAST({ident(n)} IS NULL AS INT)" for n in names) + ")"
+
+
 def gap_count(names: Iterable[str]) -> Column:
     """The number of NULL values among ``names`` in a row."""
-    return sum((col(n).isNull().cast("int") for n in names), F.lit(0))
+    return F.expr(gap_count_sql(list(names)))
 
 
 def gap_share(names: Iterable[str]) -> Column:
     """The share of NULL values among ``names``, rounded half-to-even to 3 decimals."""
     names = list(names)
-    return F.bround(gap_count(names) / F.lit(float(len(names))), 3)
+    return F.expr(f"bround({gap_count_sql(names)} / {float(len(names))}D, 3)")
 
 
 def missing_share(df: DataFrame, row_id: str, columns: Iterable[str] | None = None) -> Column:

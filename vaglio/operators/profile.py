@@ -1,4 +1,8 @@
-"""Table profiles: counts, types, distinct values, frequencies, heads and samples."""
+"""Table profiles: counts, types, distinct values, frequencies, heads and samples.
+
+Profiles over every column are single aggregates written as SQL text, then
+unpacked into one row per column with a generator over the one-row result.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaglio.functions.sql import ident, string
 from vaglio.operators.columns import col
 
 
@@ -15,8 +20,8 @@ def _names(df: DataFrame, columns: Iterable[str] | None, exclude: Iterable[str])
     return [c for c in (list(columns) if columns is not None else df.columns) if c not in skip]
 
 
-def _rows(*fields: Column) -> Column:
-    return F.struct(*fields)
+def _name_array(names: Sequence[str]) -> str:
+    return "array(" + ", ".join(string(n) for n in names) + ")"
 
 
 def table_profile(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
@@ -27,23 +32,13 @@ def table_profile(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     """
     skip = set(exclude)
     fields = [f for f in df.schema.fields if f.name not in skip]
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_n_rows"),
-        *[F.count(col(f.name)).alias(f"_c{i}") for i, f in enumerate(fields)],
-    )
-    rows = F.array(
-        *[
-            _rows(
-                F.lit(i + 1).alias("position"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"_c{i}").alias("non_null"),
-                F.col("_n_rows").alias("n_rows"),
-            )
-            for i, f in enumerate(fields)
-        ]
+    counts = df.selectExpr("count(1) AS _n_rows", *[f"count({ident(f.name)}) AS _c{i}" for i, f in enumerate(fields)])
+    rows = ", ".join(
+        f"named_struct('position', {i + 1}, 'column_name', {string(f.name)}, "
+        f"'data_type', {string(f.dataType.simpleString())}, 'non_null', _c{i}, 'n_rows', _n_rows)"
+        for i, f in enumerate(fields)
     )
-    return counts.select(F.inline(rows))
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
 def missing_counts(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
@@ -52,23 +47,15 @@ def missing_counts(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     Columns: ``column_name, n_missing``. An empty array is a value, not a gap.
     """
     names = _names(df, None, exclude)
-    counts = df.agg(*[F.count_if(col(n).isNull()).alias(f"_m{i}") for i, n in enumerate(names)])
-    rows = F.array(
-        *[_rows(F.lit(n).alias("column_name"), F.col(f"_m{i}").alias("n_missing")) for i, n in enumerate(names)]
-    )
-    return counts.select(F.inline(rows)).where(F.col("n_missing") > 0)
+    counts = df.selectExpr(*[f"count_if({ident(n)} IS NULL) AS _m{i}" for i, n in enumerate(names)])
+    rows = ", ".join(f"named_struct('column_name', {string(n)}, 'n_missing', _m{i})" for i, n in enumerate(names))
+    return counts.selectExpr(f"inline(array({rows}))").where("n_missing > 0")
 
 
 def _value_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One ``(column_index, value)`` row per non-missing cell, values as text."""
-    cells = F.array(
-        *[_rows(F.lit(i).alias("_i"), col(n).cast("string").alias("_v")) for i, n in enumerate(names)]
-    )
-    return df.select(F.inline(cells)).where(F.col("_v").isNotNull())
-
-
-def _name_of(names: Sequence[str], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in names]), index + 1)
+    """One ``(_i, _v)`` row per non-missing cell: column index and value as text."""
+    cells = ", ".join(f"named_struct('_i', {i}, '_v', CAST({ident(n)} AS STRING))" for i, n in enumerate(names))
+    return df.selectExpr(f"inline(array({cells}))").where("_v IS NOT NULL")
 
 
 def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None, exclude: Iterable[str] = ()) -> DataFrame:
@@ -77,16 +64,15 @@ def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None, exclude
     Columns: ``column_name, n_distinct, position``; ties are broken by column
     name. The cells are unpivoted and de-duplicated per column with a partial
     aggregate before the shuffle, so a very frequent value costs one row per
-    task, and the per-column counts are merged map-side as well.
+    task, and the per-column counts are merged map-side as well. The final
+    ranking runs over one row per column.
     """
     names = _names(df, columns, exclude)
     spark = df.sparkSession
-    per_value = _value_pairs(df, names).distinct()
-    counted = per_value.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
-    all_columns = spark.range(len(names)).select(F.col("id").cast("int").alias("_i"))
-    result = all_columns.join(counted, "_i", "left").select(
-        _name_of(names, F.col("_i")).alias("column_name"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_distinct"),
+    counted = _value_pairs(df, names).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
+    all_columns = spark.range(len(names)).selectExpr("CAST(id AS INT) AS _i")
+    result = all_columns.join(counted, "_i", "left").selectExpr(
+        f"element_at({_name_array(names)}, _i + 1) AS column_name", "CAST(coalesce(_n, 0) AS BIGINT) AS n_distinct"
     )
     order = Window.orderBy(F.desc("n_distinct"), F.asc("column_name"))
     return result.withColumn("position", F.row_number().over(order).cast("int"))
@@ -110,12 +96,7 @@ def approx_distinct_counts(
     """
     names = _names(df, columns, exclude)
     spark = df.sparkSession
-    estimates = (
-        _value_pairs(df, names)
-        .groupBy("_i")
-        .agg(F.approx_count_distinct("_v", rsd).alias("_e"))
-        .collect()
-    )
+    estimates = _value_pairs(df, names).groupBy("_i").agg(F.approx_count_distinct("_v", rsd).alias("_e")).collect()
     found = {r["_i"]: int(r["_e"]) for r in estimates}
     counts = {n: found.get(i, 0) for i, n in enumerate(names)}
     small = [n for n in names if counts[n] < 2 * exact_below]
@@ -133,13 +114,7 @@ def value_counts(df: DataFrame, column: str, value_name: str = "value") -> DataF
     return df.groupBy(col(column).alias(value_name)).agg(F.count(F.lit(1)).alias("count"))
 
 
-def top_values(
-    df: DataFrame,
-    label: Column,
-    n: int,
-    *,
-    extra_order: Sequence[Column] = (),
-) -> DataFrame:
+def top_values(df: DataFrame, label: Column, n: int) -> DataFrame:
     """The ``n`` most frequent labels with their rank, ties broken by the smaller label.
 
     Columns: ``position, label, count``. The ranking is a ``row_number``
@@ -147,7 +122,7 @@ def top_values(
     before the single final sort, so only ``n`` rows per task move.
     """
     counts = df.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("count"))
-    order = Window.orderBy(F.desc("count"), F.asc("label"), *extra_order)
+    order = Window.orderBy(F.desc("count"), F.asc("label"))
     ranked = counts.withColumn("position", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("position") <= n).select("position", "label", "count")
 

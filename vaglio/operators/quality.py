@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType
 
-from vaglio.functions.features import as_of_date
+from vaglio.functions.sql import ident, in_list, literal, string
 from vaglio.operators.columns import col
 from vaglio.operators.duplicates import duplicate_count, duplicate_rows
 from vaglio.operators.profile import missing_counts
@@ -28,21 +28,19 @@ NOT_VALIDATED = "not_validated"
 UNMATCHED = "unmatched"
 
 
-def _value_text(df: DataFrame, column: str) -> Column:
+def _value_text_sql(df: DataFrame, column: str) -> str:
     """The value as the reason text shows it: ``True``/``False`` for flags, ``nan`` for missing."""
-    c = col(column)
+    c = ident(column)
     if isinstance(df.schema[column].dataType, BooleanType):
-        text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit("nan"))
+        return f"coalesce(CASE WHEN {c} THEN 'True' WHEN NOT {c} THEN 'False' END, 'nan')"
+    return f"coalesce(CAST({c} AS STRING), 'nan')"
 
 
-def _comparable(df: DataFrame, column: str) -> Column:
+def _comparable_sql(df: DataFrame, column: str) -> str:
     """The column with NaN treated as missing, so NaN never counts as too large."""
-    c = col(column)
+    c = ident(column)
     if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
-        return F.when(~F.isnan(c), c)
+        return f"(CASE WHEN NOT isnan({c}) THEN {c} END)"
     return c
 
 
@@ -53,12 +51,17 @@ class InSet:
     column: str
     allowed: tuple
 
-    def reason(self, df: DataFrame) -> Column:
+    def sql(self, df: DataFrame) -> str:
         if self.column not in df.columns:
             raise ValueError(f"the column {self.column} doesn't exist in the dataframe")
-        inside = F.coalesce(col(self.column).isin(*self.allowed), F.lit(False))
-        message = F.format_string("value '%s' not in allowed set", _value_text(df, self.column))
-        return F.when(~inside, message)
+        c = ident(self.column)
+        shown = _value_text_sql(df, self.column)
+        opening, closing = string("value '"), string("' not in allowed set")
+        message = f"concat({opening}, {shown}, {closing})"
+        return f"CASE WHEN NOT coalesce({c} IN {in_list(self.allowed)}, false) THEN {message} END"
+
+    def reason(self, df: DataFrame) -> Column:
+        return F.expr(self.sql(df))
 
 
 @dataclass(frozen=True)
@@ -69,14 +72,19 @@ class NumericRange:
     low: float | None = None
     high: float | None = None
 
-    def reason(self, df: DataFrame) -> Column:
-        v = _comparable(df, self.column)
-        out = F.lit(None).cast("string")
-        if self.high is not None:
-            out = F.when(v > F.lit(self.high), F.lit(f"too large {self.column}")).otherwise(out)
+    def sql(self, df: DataFrame) -> str:
+        v = _comparable_sql(df, self.column)
+        branches = []
         if self.low is not None:
-            out = F.when(v < F.lit(self.low), F.lit(f"too small {self.column}")).otherwise(out)
-        return out
+            branches.append(f"WHEN {v} < {literal(self.low)} THEN {string('too small ' + self.column)}")
+        if self.high is not None:
+            branches.append(f"WHEN {v} > {literal(self.high)} THEN {string('too large ' + self.column)}")
+        if not branches:
+            return "CAST(NULL AS STRING)"
+        return f"CASE {' '.join(branches)} END"
+
+    def reason(self, df: DataFrame) -> Column:
+        return F.expr(self.sql(df))
 
 
 @dataclass(frozen=True)
@@ -87,11 +95,13 @@ class DateRange:
     earliest: dt.date
     as_of: dt.date | None = None
 
+    def sql(self, df: DataFrame) -> str:
+        c = ident(self.column)
+        latest = literal(self.as_of) if self.as_of is not None else "current_date()"
+        return f"CASE WHEN {c} < {literal(self.earliest)} THEN 'too_old' WHEN {c} > {latest} THEN 'too_young' END"
+
     def reason(self, df: DataFrame) -> Column:
-        v = col(self.column)
-        return F.when(v < F.lit(self.earliest), F.lit("too_old")).when(
-            v > as_of_date(self.as_of), F.lit("too_young")
-        )
+        return F.expr(self.sql(df))
 
 
 @dataclass(frozen=True)
@@ -105,6 +115,9 @@ class CustomRule:
     column: str
     check: Callable[[DataFrame], Column]
 
+    def sql(self, df: DataFrame) -> str | None:
+        return None
+
     def reason(self, df: DataFrame) -> Column:
         return self.check(df).cast("string")
 
@@ -126,11 +139,18 @@ def violations(df: DataFrame, rules: Iterable[Rule], row_id: str) -> DataFrame:
     active = applicable(df, rules)
     if not active:
         spark = df.sparkSession
-        return spark.createDataFrame([], f"`{row_id}` {df.schema[row_id].dataType.simpleString()}, column_name string, reason string")
-    cells = F.array(
+        row_type = df.schema[row_id].dataType.simpleString()
+        return spark.createDataFrame([], f"{ident(row_id)} {row_type}, column_name string, reason string")
+    texts = [r.sql(df) for r in active]
+    if all(t is not None for t in texts):
+        cells = ", ".join(
+            f"named_struct('column_name', {string(r.column)}, 'reason', {t})" for r, t in zip(active, texts)
+        )
+        return df.selectExpr(ident(row_id), f"inline(array({cells}))").where("reason IS NOT NULL")
+    cells_c = F.array(
         *[F.struct(F.lit(r.column).alias("column_name"), r.reason(df).alias("reason")) for r in active]
     )
-    return df.select(col(row_id).alias(row_id), F.inline(cells)).where(F.col("reason").isNotNull())
+    return df.select(col(row_id).alias(row_id), F.inline(cells_c)).where(F.col("reason").isNotNull())
 
 
 def violation_counts(found: DataFrame) -> DataFrame:
@@ -230,19 +250,25 @@ class QualityReport:
         """
         df = self.table
         names = self.columns
-        aggs = [F.count_if(col(n).isNull()).alias(f"_m{i}") for i, n in enumerate(names)]
-        aggs += [F.count_if(r.reason(df).isNotNull()).alias(f"_v{i}") for i, r in enumerate(self.rules)]
+        aggs = [f"count_if({ident(n)} IS NULL) AS _m{i}" for i, n in enumerate(names)]
         entries = [
-            F.struct(F.lit("missing_values").alias("section"), F.lit(n).alias("item"), F.col(f"_m{i}").alias("n"))
-            for i, n in enumerate(names)
-        ] + [
-            F.struct(F.lit("invalid").alias("section"), F.lit(r.column).alias("item"), F.col(f"_v{i}").alias("n"))
+            f"named_struct('section', 'missing_values', 'item', {string(n)}, 'n', _m{i})" for i, n in enumerate(names)
+        ]
+        texts = [r.sql(df) for r in self.rules]
+        if all(t is not None for t in texts):
+            aggs += [f"count_if(({t}) IS NOT NULL) AS _v{i}" for i, t in enumerate(texts)]
+            counts = df.selectExpr(*aggs)
+        else:
+            counts = df.agg(
+                *[F.expr(a) for a in aggs],
+                *[F.count_if(r.reason(df).isNotNull()).alias(f"_v{i}") for i, r in enumerate(self.rules)],
+            )
+        entries += [
+            f"named_struct('section', 'invalid', 'item', {string(r.column)}, 'n', _v{i})"
             for i, r in enumerate(self.rules)
         ]
-        found = (
-            df.agg(*aggs)
-            .select(F.inline(F.array(*entries)))
-            .where((F.col("section") != "missing_values") | (F.col("n") > 0))
+        found = counts.selectExpr(f"inline(array({', '.join(entries)}))").where(
+            "section <> 'missing_values' OR n > 0"
         )
         dups = self.n_duplicates.select(
             F.lit("duplicate_rows").alias("section"), F.lit("all").alias("item"), F.col("n_duplicates").alias("n")

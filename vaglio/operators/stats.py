@@ -8,19 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType
 
-from vaglio.operators.columns import col
+from vaglio.functions.sql import ident
 
 
-def _as_double(df: DataFrame, name: str) -> Column:
-    """The column as a double, booleans as 0/1 and NaN as missing."""
-    c = col(name)
+def _as_double_sql(df: DataFrame, name: str) -> str:
+    """SQL text: the column as a double, booleans as 0/1 and NaN as missing."""
+    c = ident(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, BooleanType):
-        return c.cast("int").cast("double")
-    c = c.cast("double")
+        return f"CAST(CAST({c} AS INT) AS DOUBLE)"
     if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(~F.isnan(c), c)
-    return c
+        return f"(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END)"
+    return f"CAST({c} AS DOUBLE)"
 
 
 def _pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
@@ -34,7 +33,7 @@ def _pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[i
     shuffled, whatever the row count.
     """
     spark = df.sparkSession
-    packed = df.select(F.array(*[_as_double(df, c) for c in columns]).alias("_v"))
+    packed = df.selectExpr("array(" + ", ".join(_as_double_sql(df, c) for c in columns) + ") AS _v")
     index = spark.createDataFrame([(i + 1, j + 1) for i, j in pairs], "i int, j int")
     x, y = F.col("x"), F.col("y")
     return (
@@ -120,14 +119,9 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     aggs = []
     for i, c in enumerate(columns):
-        v = _as_double(df, c)
-        aggs += [
-            F.avg(v).alias(f"_mean{i}"),
-            F.stddev_pop(v).alias(f"_sd{i}"),
-            F.min(v).alias(f"_min{i}"),
-            F.max(v).alias(f"_max{i}"),
-        ]
-    return df.agg(*aggs)
+        v = _as_double_sql(df, c)
+        aggs += [f"avg({v}) AS _mean{i}", f"stddev_pop({v}) AS _sd{i}", f"min({v}) AS _min{i}", f"max({v}) AS _max{i}"]
+    return df.selectExpr(*aggs)
 
 
 def standardize(
@@ -144,12 +138,10 @@ def standardize(
     """
     columns = list(columns)
     names = list(output_names) if output_names is not None else [f"{prefix}{c}" for c in columns]
-    moments = F.broadcast(column_moments(df, columns))
-    joined = df.crossJoin(moments)
+    joined = df.crossJoin(F.broadcast(column_moments(df, columns)))
     scores = []
     for i, c in enumerate(columns):
-        v = _as_double(joined, c)
-        constant = F.col(f"_min{i}") == F.col(f"_max{i}")
-        z = F.when(v.isNotNull(), F.when(constant, F.lit(0.0)).otherwise((v - F.col(f"_mean{i}")) / F.col(f"_sd{i}")))
-        scores.append(z.alias(names[i]))
-    return joined.select(*[col(c) for c in df.columns], *scores)
+        v = _as_double_sql(df, c)
+        z = f"CASE WHEN {v} IS NULL THEN NULL WHEN _min{i} = _max{i} THEN 0.0D ELSE ({v} - _mean{i}) / _sd{i} END"
+        scores.append(f"{z} AS {ident(names[i])}")
+    return joined.selectExpr(*[ident(c) for c in df.columns], *scores)

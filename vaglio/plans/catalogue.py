@@ -11,6 +11,7 @@ read straight out of the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -23,7 +24,8 @@ from pyspark.sql.types import (
 )
 
 from vaglio.functions import casts
-from vaglio.operators.columns import col, drop_columns
+from vaglio.functions.sql import ident
+from vaglio.operators.columns import drop_columns
 from vaglio.plans.music import (
     ARTIST_TYPES,
     ROW_ID,
@@ -31,6 +33,7 @@ from vaglio.plans.music import (
     TRACK_TYPES,
     TRACK_UNUSED_COLUMNS,
 )
+from vaglio.sources.csv import read_csv
 from vaglio.sources.tables import null_na_tokens, read_table
 
 _SPARK_TYPES = {
@@ -64,29 +67,54 @@ def province_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "province_codes")
 
 
+def _parsed(name: str) -> str:
+    return f"_number_{name}"
+
+
+def cast_sql(name: str, kind: str, parsed: str | None = None) -> str:
+    """SQL text casting one raw text column to its catalogue type.
+
+    For integer columns, ``parsed`` may name a column that already holds
+    :func:`~vaglio.functions.casts.number_text_sql` of the text.
+    """
+    if kind == "date":
+        return casts.date_sql(name)
+    if kind == "long":
+        return casts.whole_to_long_sql(ident(parsed), name) if parsed else casts.long_sql(name)
+    if kind == "double":
+        return casts.double_sql(name)
+    if kind == "boolean":
+        return casts.boolean_sql(name)
+    if kind == "list":
+        return casts.list_sql(name)
+    return casts.text_sql(name)
+
+
 def cast_column(name: str, kind: str) -> Column:
-    """The cast of one raw text column to its catalogue type."""
-    c = col(name)
+    """The cast of one raw text column to its catalogue type, as a Column."""
     if kind == "category":
-        return casts.to_category(c, name)
-    if kind == "date":
-        expr = casts.to_date(c)
-    elif kind == "long":
-        expr = casts.to_long(c)
-    elif kind == "double":
-        expr = casts.to_double(c)
-    elif kind == "boolean":
-        expr = casts.to_boolean(c)
-    elif kind == "list":
-        expr = casts.parse_list(c)
-    else:
-        expr = casts.to_text(c)
-    return expr.alias(name)
+        return casts.to_category(name)
+    return F.expr(cast_sql(name, kind)).alias(name)
 
 
 def cast_table(raw: DataFrame, types: tuple[tuple[str, str], ...]) -> DataFrame:
-    """``row_id`` and every typed column of ``types``, cast in one projection."""
-    return raw.select(col(ROW_ID), *[cast_column(n, k) for n, k in types])
+    """``row_id`` and every typed column of ``types``, cast in two projections.
+
+    The first parses integer text into decimals once; the second turns them
+    into integers and casts everything else, so every downstream expression
+    stays small. Categorical columns are tagged in the schema metadata.
+    """
+    longs = [n for n, k in types if k == "long"]
+    if longs:
+        raw = raw.selectExpr("*", *[f"{casts.number_text_sql(n)} AS {ident(_parsed(n))}" for n in longs])
+    typed = raw.selectExpr(
+        ident(ROW_ID),
+        *[f"{cast_sql(n, k, _parsed(n) if k == 'long' else None)} AS {ident(n)}" for n, k in types],
+    )
+    for n, k in types:
+        if k == "category":
+            typed = typed.withMetadata(n, {casts.CATEGORICAL_KEY: True})
+    return typed
 
 
 def cast_tracks(raw: DataFrame) -> DataFrame:
@@ -141,3 +169,21 @@ CLEAN_ARTIST_SCHEMA = schema_of(ARTIST_TYPES)
 RAW_TRACK_SCHEMA = raw_schema(TRACK_TYPES)
 RAW_ARTIST_SCHEMA = raw_schema(ARTIST_TYPES)
 
+
+
+def read_track_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw track export: comma-separated, header, quoted lyrics spanning lines.
+
+    Every column but ``row_id`` is text; exact missing-value tokens become NULL
+    and every other field is kept byte for byte.
+    """
+    return read_csv(spark, path, RAW_TRACK_SCHEMA, sep=",", multiline=True)
+
+
+def read_artist_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw artist export: semicolon-separated with a header.
+
+    Every column but ``row_id`` is text; exact missing-value tokens become NULL
+    and every other field is kept byte for byte.
+    """
+    return read_csv(spark, path, RAW_ARTIST_SCHEMA, sep=";", multiline=True)

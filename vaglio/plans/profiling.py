@@ -12,6 +12,7 @@ from vaglio.operators.columns import col
 from vaglio.operators.joins import recode
 from vaglio.plans.catalogue import (
     cast_column,
+    cast_table,
     cast_tracks_of,
     cleaned_artists,
     cleaned_tracks,
@@ -27,6 +28,8 @@ from vaglio.plans.music import (
 )
 from vaglio.plans.reports import save_counts
 from vaglio.session import run_dir
+
+INTEGER_SAMPLE = (("year", "long"), ("popularity", "long"), ("n_tokens", "long"))
 from vaglio.sources.tables import read_table
 
 
@@ -42,9 +45,8 @@ def date_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def integer_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track year, popularity and token count parsed as 64-bit integers."""
-    return raw_tracks(spark, source_dir).select(
-        ROW_ID, *[cast_column(c, "long") for c in ("year", "popularity", "n_tokens")]
-    )
+    tracks = raw_tracks(spark, source_dir)
+    return cast_table(tracks.select(ROW_ID, "year", "popularity", "n_tokens"), INTEGER_SAMPLE)
 
 
 def double_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,0 +1,3 @@
+-- The raw artists with missing-value tokens as NULL.
+-- uses: raw_artists
+SELECT * FROM raw_artists

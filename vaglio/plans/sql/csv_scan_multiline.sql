@@ -1,0 +1,3 @@
+-- The raw tracks with missing-value tokens as NULL.
+-- uses: raw_tracks
+SELECT * FROM raw_tracks

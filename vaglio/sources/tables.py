@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from vaglio.functions.sql import ident, in_list
+
 # Text that an export uses for a missing value. These are the tokens that
 # pandas' CSV reader treats as missing by default; they are matched exactly
 # and case-sensitively.
@@ -39,9 +41,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def na_to_null(column: Column, tokens: Iterable[str] = NA_TOKENS) -> Column:
-    """The text of ``column`` with every exact missing-value token turned into NULL."""
-    return F.when(~column.isin(*tokens), column)
+def na_to_null_sql(name: str, tokens: Iterable[str] = NA_TOKENS) -> str:
+    """SQL text: column ``name`` with every exact missing-value token turned into NULL."""
+    c = ident(name)
+    return f"CASE WHEN {c} IN {in_list(tokens)} THEN NULL ELSE {c} END"
+
+
+def na_to_null(name: str, tokens: Iterable[str] = NA_TOKENS) -> Column:
+    """Column ``name`` with every exact missing-value token turned into NULL."""
+    return F.expr(na_to_null_sql(name, tokens))
 
 
 def null_na_tokens(
@@ -57,9 +65,6 @@ def null_na_tokens(
         targets = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     else:
         targets = set(columns)
-    return df.select(
-        *[
-            na_to_null(F.col(f"`{name}`"), tokens).alias(name) if name in targets else F.col(f"`{name}`")
-            for name in df.columns
-        ]
+    return df.selectExpr(
+        *[f"{na_to_null_sql(n, tokens)} AS {ident(n)}" if n in targets else ident(n) for n in df.columns]
     )
