@@ -14,7 +14,15 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Files that define shared views rather than a job's result.
-SHARED_VIEWS = ("raw_tracks", "raw_artists", "cast_tracks", "cast_artists", "cleaned_tracks")
+SHARED_VIEWS = (
+    "raw_tracks",
+    "raw_artists",
+    "cast_tracks",
+    "cast_artists",
+    "cleaned_tracks",
+    "cast_track_cells",
+    "cast_artist_cells",
+)
 
 
 def _parts(name: str) -> tuple[list[str], str]:
@@ -36,6 +44,11 @@ def _order(name: str, seen: list[str]) -> None:
             seen.append(dep)
 
 
+def _as_subquery(body: str) -> str:
+    """A body that extends the common table expressions, made standalone with its own WITH."""
+    return "WITH " + body[1:].lstrip() if body.startswith(",") else body
+
+
 def statement(name: str) -> str:
     """The complete DuckDB statement for the job ``name``, shared views included."""
     views: list[str] = []
@@ -43,9 +56,11 @@ def statement(name: str) -> str:
     _, body = _parts(name)
     if not views:
         return body
-    ctes = ",\n".join(f"{v} AS (\n{_parts(v)[1]}\n)" for v in views)
+    ctes = ",\n".join(f"{v} AS (\n{_as_subquery(_parts(v)[1])}\n)" for v in views)
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
+    if body.startswith(","):
+        return f"WITH {ctes}\n{body}"
     return f"WITH {ctes}\n{body}"
 
 
