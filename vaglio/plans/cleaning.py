@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vaglio.operators import missingness, stats
 from vaglio.operators.columns import numeric_fields
-from vaglio.operators.quality import rule_coverage
+from vaglio.operators.quality import quality_report, rule_coverage
 from vaglio.plans.catalogue import (
     CLEAN_ARTIST_SCHEMA,
     CLEAN_TRACK_SCHEMA,
@@ -28,9 +28,15 @@ from vaglio.plans.catalogue import (
     cleaned_tracks,
     without_unused,
 )
-from vaglio.plans.music import CORRELATION_THRESHOLD, ROW_ID, TRACK_SPARSE_THRESHOLD, track_rules
-from vaglio.plans.quality import save_quality_report, track_report
-from vaglio.plans.reports import save_counts, save_report
+from vaglio.plans.music import (
+    CORRELATION_THRESHOLD,
+    ROW_ID,
+    TRACK_DUPLICATE_IGNORE,
+    TRACK_SPARSE_THRESHOLD,
+    track_rules,
+)
+from vaglio.plans.quality import save_quality_report
+from vaglio.plans.reports import save_and_reload, save_counts, save_report
 from vaglio.session import run_dir
 from vaglio.sources.csv import read_csv, write_csv
 
@@ -60,15 +66,19 @@ def clean_artists(spark: SparkSession, source_dir: str, output_dir: str | None =
 def clean_tracks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the track cleaning job and return the cleaned tracks.
 
-    Writes, below ``output_dir`` (a new run folder by default): the quality
-    summary and rule coverage of the cast table, the sparse rows at 30% with
+    The raw text is cast once and the cast table is written to the run
+    folder; every report then reads that Parquet copy, so the casts are not
+    repeated per report and each report's plan starts from a short lineage.
+
+    Writes, below ``output_dir`` (a new run folder by default): the cast
+    table, the quality summary and rule coverage of the cast table, the sparse rows at 30% with
     their count, the correlation screen, and the cleaned table as CSV in
     ``tracks``.
     """
     folder = output_dir or run_dir(spark, "clean-tracks")
-    cast = cast_tracks_of(spark, source_dir)
+    cast = save_and_reload(cast_tracks_of(spark, source_dir), folder, "cast_tracks")
 
-    report = track_report(spark, source_dir)
+    report = quality_report(cast, track_rules(), ROW_ID, TRACK_DUPLICATE_IGNORE)
     save_quality_report(report, folder, rule_coverage(spark, cast.columns, track_rules(), exclude=[ROW_ID]))
 
     sparse = missingness.sparse_rows(cast, ROW_ID, TRACK_SPARSE_THRESHOLD)

@@ -33,3 +33,14 @@ def save_counts(df: DataFrame, folder: str, name: str) -> dict:
     values = row.asDict() if row is not None else {}
     log.info("%s: %s", name, values)
     return values
+
+
+def save_and_reload(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``folder`` and return the table read back.
+
+    Used where several reports read the same expensive table: it is computed
+    once, and each report starts from the saved copy, so a lost executor
+    re-reads files instead of recomputing the whole lineage.
+    """
+    path = save_report(df, folder, name)
+    return df.sparkSession.read.parquet(path)
