@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructType
 
 from vaglio.functions.sql import ident, string
 
@@ -16,6 +16,18 @@ def col(name: str):
     return F.col(ident(name))
 
 
+def is_missing_sql(df: DataFrame, name: str) -> str:
+    """SQL text: true where the value of column ``name`` is missing.
+
+    Missing is NULL, and also NaN in a floating-point column, since a
+    not-a-number reading is no value at all.
+    """
+    c = ident(name)
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
 def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Project ``df`` onto ``names`` in the given order (one call, however many names)."""
     return df.selectExpr(*[ident(n) for n in names])
@@ -71,5 +83,5 @@ def null_mask(df: DataFrame, row_id: str, columns: Iterable[str] | None = None)
     (one generator per row), so it needs no shuffle.
     """
     names = [c for c in (columns if columns is not None else df.columns) if c != row_id]
-    cells = ", ".join(f"named_struct('column_name', {string(n)}, 'is_missing', {ident(n)} IS NULL)" for n in names)
+    cells = ", ".join(f"named_struct('column_name', {string(n)}, 'is_missing', {is_missing_sql(df, n)})" for n in names)
     return df.selectExpr(ident(row_id), f"inline(array({cells}))")

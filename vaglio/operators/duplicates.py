@@ -25,8 +25,12 @@ def _groups(df: DataFrame, row_id: str, ignore: Iterable[str]) -> tuple[DataFram
     partial row per task.
     """
     names = _compared(df, row_id, ignore)
-    listed = ", ".join(ident(n) for n in names)
-    keyed = df.selectExpr(f"{ident(row_id)} AS _rid", f"xxhash64({listed}) AS _fp", f"struct({listed}) AS _k")
+    if names:
+        listed = ", ".join(ident(n) for n in names)
+        keyed = df.selectExpr(f"{ident(row_id)} AS _rid", f"xxhash64({listed}) AS _fp", f"struct({listed}) AS _k")
+    else:
+        # Nothing left to compare: every row equals every other.
+        keyed = df.selectExpr(f"{ident(row_id)} AS _rid", "0L AS _fp", "0 AS _k")
     groups = (
         keyed.groupBy("_fp", "_k")
         .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -7,33 +7,32 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaglio.functions.sql import ident
-from vaglio.operators.columns import col
+from vaglio.operators.columns import col, is_missing_sql
 
 
 def _counted(df: DataFrame, row_id: str, columns: Iterable[str] | None) -> list[str]:
     return [c for c in (list(columns) if columns is not None else df.columns) if c != row_id]
 
 
-def gap_count_sql(names: Iterable[str]) -> str:
-    """SQL text: the number of NULL values among ``names`` in a row."""
-    return "(" + " + ".join(f"CAST({ident(n)} IS NULL AS INT)" for n in names) + ")"
+def gap_count_sql(df: DataFrame, names: Iterable[str]) -> str:
+    """SQL text: the number of missing values (NULL, or NaN in a float column) among ``names`` in a row."""
+    return "(" + " + ".join(f"CAST({is_missing_sql(df, n)} AS INT)" for n in names) + ")"
 
 
-def gap_count(names: Iterable[str]) -> Column:
-    """The number of NULL values among ``names`` in a row."""
-    return F.expr(gap_count_sql(list(names)))
+def gap_count(df: DataFrame, names: Iterable[str]) -> Column:
+    """The number of missing values among the columns ``names`` of ``df`` in a row."""
+    return F.expr(gap_count_sql(df, list(names)))
 
 
-def gap_share(names: Iterable[str]) -> Column:
-    """The share of NULL values among ``names``, rounded half-to-even to 3 decimals."""
+def gap_share(df: DataFrame, names: Iterable[str]) -> Column:
+    """The share of missing values among ``names``, rounded half-to-even to 3 decimals."""
     names = list(names)
-    return F.expr(f"bround({gap_count_sql(names)} / {float(len(names))}D, 3)")
+    return F.expr(f"bround({gap_count_sql(df, names)} / {float(len(names))}D, 3)")
 
 
 def missing_share(df: DataFrame, row_id: str, columns: Iterable[str] | None = None) -> Column:
     """:func:`gap_share` over the counted columns of ``df`` (all but ``row_id`` by default)."""
-    return gap_share(_counted(df, row_id, columns))
+    return gap_share(df, _counted(df, row_id, columns))
 
 
 def row_missingness(df: DataFrame, row_id: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def row_missingness(df: DataFrame, row_id: str, columns: Iterable[str] | None =
     """
     names = _counted(df, row_id, columns)
     return (
-        df.select(col(row_id).alias(row_id), gap_count(names).alias("missing_count"))
+        df.select(col(row_id).alias(row_id), gap_count(df, names).alias("missing_count"))
         .where(F.col("missing_count") > 0)
         .withColumn("missing_pct", F.bround(F.col("missing_count") / F.lit(float(len(names))), 3))
     )
@@ -70,7 +69,7 @@ def most_incomplete_rows(
     into it.
     """
     names = _counted(df, row_id, columns)
-    scored = df.select(col(row_id).alias(row_id), gap_count(names).alias("missing_count")).withColumn(
+    scored = df.select(col(row_id).alias(row_id), gap_count(df, names).alias("missing_count")).withColumn(
         "missing_pct", F.bround(F.col("missing_count") / F.lit(float(len(names))), 3)
     )
     top = scored.orderBy(F.desc("missing_pct"), F.asc(row_id)).limit(n).where(F.col("missing_count") > 0)

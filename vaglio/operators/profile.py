@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaglio.functions.sql import ident, string
-from vaglio.operators.columns import col
+from vaglio.operators.columns import col, is_missing_sql
 
 
 def _names(df: DataFrame, columns: Iterable[str] | None, exclude: Iterable[str]) -> list[str]:
@@ -32,7 +32,9 @@ def table_profile(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     """
     skip = set(exclude)
     fields = [f for f in df.schema.fields if f.name not in skip]
-    counts = df.selectExpr("count(1) AS _n_rows", *[f"count({ident(f.name)}) AS _c{i}" for i, f in enumerate(fields)])
+    counts = df.selectExpr(
+        "count(1) AS _n_rows", *[f"count_if(NOT {is_missing_sql(df, f.name)}) AS _c{i}" for i, f in enumerate(fields)]
+    )
     rows = ", ".join(
         f"named_struct('position', {i + 1}, 'column_name', {string(f.name)}, "
         f"'data_type', {string(f.dataType.simpleString())}, 'non_null', _c{i}, 'n_rows', _n_rows)"
@@ -42,12 +44,12 @@ def table_profile(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 
 
 def missing_counts(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
-    """Missing (NULL) values per column, listing only columns that have any.
+    """Missing values (NULL, or NaN in a float column) per column, listing only columns that have any.
 
     Columns: ``column_name, n_missing``. An empty array is a value, not a gap.
     """
     names = _names(df, None, exclude)
-    counts = df.selectExpr(*[f"count_if({ident(n)} IS NULL) AS _m{i}" for i, n in enumerate(names)])
+    counts = df.selectExpr(*[f"count_if({is_missing_sql(df, n)}) AS _m{i}" for i, n in enumerate(names)])
     rows = ", ".join(f"named_struct('column_name', {string(n)}, 'n_missing', _m{i})" for i, n in enumerate(names))
     return counts.selectExpr(f"inline(array({rows}))").where("n_missing > 0")
 

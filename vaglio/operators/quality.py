@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType
 
 from vaglio.functions.sql import ident, in_list, literal, string
-from vaglio.operators.columns import col
+from vaglio.operators.columns import col, is_missing_sql
 from vaglio.operators.duplicates import duplicate_count, duplicate_rows
 from vaglio.operators.profile import missing_counts
 
@@ -250,7 +250,7 @@ class QualityReport:
         """
         df = self.table
         names = self.columns
-        aggs = [f"count_if({ident(n)} IS NULL) AS _m{i}" for i, n in enumerate(names)]
+        aggs = [f"count_if({is_missing_sql(df, n)}) AS _m{i}" for i, n in enumerate(names)]
         entries = [
             f"named_struct('section', 'missing_values', 'item', {string(n)}, 'n', _m{i})" for i, n in enumerate(names)
         ]

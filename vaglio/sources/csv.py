@@ -101,7 +101,8 @@ def write_csv(
 ) -> None:
     """Write ``df`` as CSV files with a header below ``path``.
 
-    NULL becomes an empty field and the empty string a quoted empty field;
+    NULL becomes an empty field and the empty string a quoted empty field
+    (both read back as missing, as pandas reads them);
     fields holding the separator, a quote or a line break are quoted with inner
     quotes doubled; padding is kept. Arrays, dates and booleans are written as
     :func:`csv_ready` describes. Spark writes one file per task.
