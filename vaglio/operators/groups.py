@@ -45,15 +45,16 @@ def top_keys(df: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` non-missing keys with the most rows, ties by smaller key.
 
     Columns: ``position, <key>, n_rows, share``, where ``share`` divides by all
-    rows, missing keys included. The total is a one-row sum of the same
-    per-key counts, broadcast to the kept rows.
+    rows, missing keys included. The per-key counts are computed once: the
+    top ``n + 1`` keys (one spare for a missing key) are taken per task and
+    merged, and the total is a one-row sum of the same counts, broadcast to
+    the kept rows.
     """
     counts = df.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n_rows"))
     total = counts.agg(F.sum("n_rows").alias("_total"))
-    ranked = counts.where(F.col(key).isNotNull()).withColumn(
-        "position", F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc(key))).cast("int")
-    )
-    top = ranked.where(F.col("position") <= n)
-    return top.crossJoin(F.broadcast(total)).select(
+    order = [F.desc("n_rows"), F.asc(key)]
+    top = counts.orderBy(*order).limit(n + 1).where(F.col(key).isNotNull())
+    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.where(F.col("position") <= n).crossJoin(F.broadcast(total)).select(
         "position", key, "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")
     )

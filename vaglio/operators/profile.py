@@ -60,18 +60,37 @@ def _value_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"inline(array({cells}))").where("_v IS NOT NULL")
 
 
+# Values longer than this many bytes are compared by their 16-byte MD5 digest.
+DIGEST_ABOVE_BYTES = 16
+
+
+def _compact_value_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """:func:`_value_pairs` with each value as bytes, long values replaced by their MD5 digest.
+
+    Two different values share a digest with odds of about n^2 / 2^129 for n
+    values (below 1e-14 for a trillion values), so counts stay exact in
+    practice, while long texts such as lyrics no longer travel through the
+    shuffle. A flag keeps a digest from ever equalling a short value.
+    """
+    long_value = f"octet_length(_v) > {DIGEST_ABOVE_BYTES}"
+    return _value_pairs(df, names).selectExpr(
+        "_i", f"{long_value} AS _d", f"CASE WHEN {long_value} THEN unhex(md5(_v)) ELSE CAST(_v AS BINARY) END AS _b"
+    )
+
+
 def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None, exclude: Iterable[str] = ()) -> DataFrame:
     """Exact number of distinct non-missing values per column, largest first.
 
     Columns: ``column_name, n_distinct, position``; ties are broken by column
-    name. The cells are unpivoted and de-duplicated per column with a partial
-    aggregate before the shuffle, so a very frequent value costs one row per
+    name. The cells are unpivoted, long values are shortened to a digest (see
+    :func:`_compact_value_pairs`), and they are de-duplicated per column with
+    a partial aggregate before the shuffle, so a very frequent value costs one row per
     task, and the per-column counts are merged map-side as well. The final
     ranking runs over one row per column.
     """
     names = _names(df, columns, exclude)
     spark = df.sparkSession
-    counted = _value_pairs(df, names).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
+    counted = _compact_value_pairs(df, names).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
     all_columns = spark.range(len(names)).selectExpr("CAST(id AS INT) AS _i")
     result = all_columns.join(counted, "_i", "left").selectExpr(
         f"element_at({_name_array(names)}, _i + 1) AS column_name", "CAST(coalesce(_n, 0) AS BIGINT) AS n_distinct"

@@ -3,7 +3,8 @@
 A rule names the column it reports on and turns a table into a nullable
 reason :class:`~pyspark.sql.Column`: NULL where the row passes. All rules of a
 rule set are evaluated in one projection over one scan, and the violations
-are unpacked with a generator, so checking thirty columns costs one pass.
+are unpacked with a generator that emits only the failures, so checking
+thirty columns costs one pass.
 
 Two kinds of rule treat missing values differently on purpose: a set rule
 fails a missing value, a range or date rule lets it pass.
@@ -146,11 +147,13 @@ def violations(df: DataFrame, rules: Iterable[Rule], row_id: str) -> DataFrame:
         cells = ", ".join(
             f"named_struct('column_name', {string(r.column)}, 'reason', {t})" for r, t in zip(active, texts)
         )
-        return df.selectExpr(ident(row_id), f"inline(array({cells}))").where("reason IS NOT NULL")
+        failed = f"filter(array({cells}), c -> c.reason IS NOT NULL)"
+        return df.selectExpr(ident(row_id), f"inline({failed})")
     cells_c = F.array(
         *[F.struct(F.lit(r.column).alias("column_name"), r.reason(df).alias("reason")) for r in active]
     )
-    return df.select(col(row_id).alias(row_id), F.inline(cells_c)).where(F.col("reason").isNotNull())
+    failed = F.filter(cells_c, lambda c: c["reason"].isNotNull())
+    return df.select(col(row_id).alias(row_id), F.inline(failed))
 
 
 def violation_counts(found: DataFrame) -> DataFrame:

@@ -54,14 +54,19 @@ def first_record_per_artist(artists: DataFrame) -> DataFrame:
 
 
 def tracks_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tracks and distinct artists per artist region; unknown artists in the NULL region."""
+    """Tracks and distinct artists per artist region; unknown artists in the NULL region.
+
+    Tracks are counted per artist key first (a partial aggregate, so a key
+    holding a large share of the tracks is reduced inside each task), and only
+    those per-key counts meet the artists.
+    """
     artists = first_record_per_artist(cleaned_artists(spark, source_dir).select(ROW_ID, "id_author", "region"))
-    tracks = cleaned_tracks(spark, source_dir).select("id_artist")
-    joined = tracks.join(
+    per_key = cleaned_tracks(spark, source_dir).groupBy("id_artist").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_key.join(
         artists.select(F.col("id_author").alias("_key"), "region"), F.col("id_artist") == F.col("_key"), "left"
     )
     return joined.groupBy("region").agg(
-        F.count(F.lit(1)).alias("n_tracks"), F.count_distinct("id_artist").alias("n_artists")
+        F.sum("_n").cast("long").alias("n_tracks"), F.count("id_artist").alias("n_artists")
     )
 
 
