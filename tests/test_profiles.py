@@ -122,3 +122,18 @@ def test_column_operators(spark, rows):
     mask = null_mask(rows, "row_id")
     assert mask.count() == 28
     assert mask.where("is_missing").count() == 11
+
+
+def test_distinct_values_drop_missing_and_repeats(spark, rows):
+    from vaglio.operators.groups import distinct_values
+
+    assert sorted(r["k"] for r in distinct_values(rows, "k").collect()) == ["a", "b", "c"]
+
+
+def test_ranked_report_and_renames(spark, rows):
+    from vaglio.operators.columns import rename_columns
+
+    counts = rename_columns(profile.value_counts(rows, "k"), {"value": "key", "count": "n", "absent": "x"})
+    assert counts.columns == ["key", "n"]
+    ranked = profile.ranked_report(counts, [F.desc("n"), F.asc_nulls_last("key")])
+    assert [(r["rank"], r["key"]) for r in ranked.orderBy("rank").collect()] == [(1, "a"), (2, "b"), (3, "c"), (4, None)]

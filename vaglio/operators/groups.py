@@ -41,6 +41,15 @@ def dense_rank_within(df: DataFrame, group: str, value: str, output: str, descen
     return df.join(ranks, cond, "left").drop("_g", "_v")
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-missing values of ``column``, one row each.
+
+    A hash aggregate with partial de-duplication in every task, so a value
+    held by a large share of the rows costs one row per task in the shuffle.
+    """
+    return df.select(col(column).alias(column)).where(F.col(column).isNotNull()).distinct()
+
+
 def top_keys(df: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` non-missing keys with the most rows, ties by smaller key.
 

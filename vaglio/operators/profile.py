@@ -148,6 +148,16 @@ def top_values(df: DataFrame, label: Column, n: int) -> DataFrame:
     return ranked.where(F.col("position") <= n).select("position", "label", "count")
 
 
+def ranked_report(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
+    """A small report with its display order made explicit as a 1-based ``rank_name`` column.
+
+    Meant for reports with one row per column or per rule (their size is
+    fixed by a schema), where a single ordered task is cheap; ``order`` must
+    break every tie so the ranks are repeatable.
+    """
+    return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def head_rows(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a top-k, not a full sort)."""
     return df.orderBy(col(order_by)).limit(n)

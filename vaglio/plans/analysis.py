@@ -99,6 +99,11 @@ def sparse_artist_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return artists.where(share > F.lit(ARTIST_SPARSE_THRESHOLD)).select(ROW_ID, "id_author")
 
 
+def sparse_artist_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct non-missing artist keys of the sparse artist rows."""
+    return groups.distinct_values(sparse_artist_rows(spark, source_dir), "id_author")
+
+
 def tracks_of_sparse_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned track rows whose artist key belongs to a sparse artist row."""
     tracks = cleaned_tracks(spark, source_dir).select(ROW_ID, "id_artist")

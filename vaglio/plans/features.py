@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaglio.functions import features as fx
 from vaglio.operators import groups, joins, stats
-from vaglio.operators.columns import col, drop_columns_if_exists
+from vaglio.operators.columns import col, drop_columns_if_exists, select_columns
 from vaglio.operators.profile import table_profile
 from vaglio.plans.catalogue import cleaned_artists, cleaned_tracks
 from vaglio.plans.music import AGGRESSIVENESS_INPUTS, CATALOGUE_AS_OF, ROW_ID, STANDARDIZED_AUDIO
@@ -224,6 +224,23 @@ def artist_age(spark: SparkSession, source_dir: str, as_of: dt.date | None = CAT
     )
 
 
+def age_at_release_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned track columns the age-at-release feature reads: ``row_id, id_artist, year``."""
+    return select_columns(cleaned_tracks(spark, source_dir), [ROW_ID, "id_artist", "year"])
+
+
+def filled_collaboration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every artist row with its per-key track statistics, zero where the artist has no tracks."""
+    attached = collaboration_stats_of_artists(spark, source_dir)
+    return attached.select(
+        ROW_ID,
+        "id_author",
+        fx.fill_missing(col("n_collab_tracks"), 0).cast("long").alias("n_collab_tracks"),
+        fx.fill_missing(col("n_total_tracks"), 0).cast("long").alias("n_total_tracks"),
+        fx.fill_missing(col("collab_rate"), 0.0).cast("double").alias("collab_rate"),
+    )
+
+
 def collaboration_by_artist_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per track artist key: tracks with a guest, all tracks and their ratio."""
     return collaboration_stats(cleaned_tracks(spark, source_dir)).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaglio.functions import casts
 from vaglio.functions import features as fx
 from vaglio.operators import columns as cols
 from vaglio.operators import duplicates, missingness, profile
@@ -24,13 +25,14 @@ from vaglio.plans.music import (
     ARTIST_SPARSE_THRESHOLD,
     ROW_ID,
     TRACK_DUPLICATE_IGNORE,
+    TRACK_TYPES,
     TRACK_UNUSED_COLUMNS,
 )
 from vaglio.plans.reports import save_counts
 from vaglio.session import run_dir
+from vaglio.sources.tables import read_table
 
 INTEGER_SAMPLE = (("year", "long"), ("popularity", "long"), ("n_tokens", "long"))
-from vaglio.sources.tables import read_table
 
 
 # ------------------------------------------------------------------- casts
@@ -133,6 +135,29 @@ def language_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.value_counts(raw_tracks(spark, source_dir), "language")
 
 
+def language_track_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language counts with their generic columns renamed for the report: ``language, n_tracks``."""
+    return cols.rename_columns(language_counts(spark, source_dir), {"value": "language", "count": "n_tracks"})
+
+
+def text_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The free-text track columns as text, missing kept missing (ids, names, titles, album fields, lyrics)."""
+    names = [n for n, kind in TRACK_TYPES if kind == "string"]
+    tracks = raw_tracks(spark, source_dir)
+    return tracks.select(col(ROW_ID).alias(ROW_ID), *[casts.to_text(n).alias(n) for n in names])
+
+
+def track_types_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cast track columns ordered by type name, then table position: ``rank, column_name, data_type, position``."""
+    fields = cast_tracks_of(spark, source_dir).schema.fields
+    types = spark.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(f for f in fields if f.name != ROW_ID)],
+        "position int, column_name string, data_type string",
+    )
+    ranked = profile.ranked_report(types, [F.asc("data_type"), F.asc("position")])
+    return ranked.select("rank", "column_name", "data_type", "position")
+
+
 def top_provinces(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
     """The most frequent raw artist provinces, missing labelled ``nan``."""
     artists = raw_artists(spark, source_dir)
