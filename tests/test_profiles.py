@@ -137,3 +137,21 @@ def test_ranked_report_and_renames(spark, rows):
     assert counts.columns == ["key", "n"]
     ranked = profile.ranked_report(counts, [F.desc("n"), F.asc_nulls_last("key")])
     assert [(r["rank"], r["key"]) for r in ranked.orderBy("rank").collect()] == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+
+
+def test_duplicates_across_types_and_missing_fields(spark):
+    import datetime as dt
+
+    data = [
+        (1, None, "x", 0.0, [], dt.date(2020, 1, 1)),
+        (2, None, "x", -0.0, [], dt.date(2020, 1, 1)),
+        (3, "x", None, 0.0, [], dt.date(2020, 1, 1)),
+        (4, None, "x", 0.0, [None], dt.date(2020, 1, 1)),
+        (5, None, "x", float("nan"), ["a"], None),
+        (6, None, "x", float("nan"), ["a"], None),
+        (7, 'x","b', None, 0.0, [], dt.date(2020, 1, 1)),
+        (8, "x", '","b', 0.0, [], dt.date(2020, 1, 1)),
+    ]
+    df = spark.createDataFrame(data, "row_id long, a string, b string, d double, l array<string>, t date")
+    got = sorted(tuple(r) for r in duplicates.duplicate_rows(df, "row_id").collect())
+    assert got == [(2, 1), (6, 5)]

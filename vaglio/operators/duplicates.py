@@ -6,8 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from vaglio.functions.sql import ident
+from vaglio.functions.sql import ident, string
 
 
 def _compared(df: DataFrame, row_id: str, ignore: Iterable[str]) -> list[str]:
@@ -15,24 +16,40 @@ def _compared(df: DataFrame, row_id: str, ignore: Iterable[str]) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
+def _canonical_sql(df: DataFrame, name: str) -> str:
+    """The column as it enters the row digest; -0.0 becomes 0.0 so equal numbers digest alike."""
+    c = ident(name)
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return f"({c} + 0.0D)"
+    return c
+
+
+def row_digest_sql(df: DataFrame, names: list[str]) -> str:
+    """SQL text: a 16-byte MD5 digest of the named columns of a row.
+
+    The row is written as JSON with its field names, so a NULL field (left
+    out) can never be confused with another value, and NULL equals NULL.
+    Two different rows share a digest with odds of about n^2 / 2^129 for n
+    rows: below 1e-17 for fifty billion rows.
+    """
+    if not names:
+        return "X''"
+    fields = ", ".join(f"{string(n)}, {_canonical_sql(df, n)}" for n in names)
+    return f"unhex(md5(to_json(named_struct({fields}))))"
+
+
 def _groups(df: DataFrame, row_id: str, ignore: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-    """Keyed rows and the groups of equal rows that have more than one member.
+    """Row digests and the groups of equal rows that have more than one member.
 
-    The compared columns are packed into one struct key; struct equality
-    treats NULL fields as equal, so NULL equals NULL. Equal rows are grouped
-    with a hash aggregate: copies inside one task are merged before the
-    shuffle, so even a group holding a large share of the table costs one
-    partial row per task.
+    Only the row id and the 16-byte digest leave the scan, so the shuffle
+    carries a few dozen bytes per row however wide the rows are (long lyrics
+    included). Equal digests are grouped with a hash aggregate: copies inside
+    one task are merged before the shuffle, so even a group holding a large
+    share of the table costs one partial row per task.
     """
-    names = _compared(df, row_id, ignore)
-    if names:
-        listed = ", ".join(ident(n) for n in names)
-        keyed = df.selectExpr(f"{ident(row_id)} AS _rid", f"xxhash64({listed}) AS _fp", f"struct({listed}) AS _k")
-    else:
-        # Nothing left to compare: every row equals every other.
-        keyed = df.selectExpr(f"{ident(row_id)} AS _rid", "0L AS _fp", "0 AS _k")
+    keyed = df.selectExpr(f"{ident(row_id)} AS _rid", f"{row_digest_sql(df, _compared(df, row_id, ignore))} AS _fp")
     groups = (
-        keyed.groupBy("_fp", "_k")
+        keyed.groupBy("_fp")
         .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
     )
@@ -43,16 +60,16 @@ def duplicate_rows(df: DataFrame, row_id: str, ignore: Iterable[str] = ()) -> Da
     """Rows that repeat an earlier row: ``row_id, first_row_id``.
 
     Two rows are equal when every column except ``row_id`` and ``ignore`` is
-    equal, NULL equal to NULL. In each group the smallest ``row_id`` is the
-    original and is not reported. The rows are joined back to the groups on
-    a fingerprint and the full key; adaptive execution splits a skewed group
-    across tasks and broadcasts the groups when they are few.
+    equal, NULL equal to NULL (compared through :func:`row_digest_sql`). In
+    each group the smallest ``row_id`` is the original and is not reported.
+    The row ids are joined back to the groups on the digest; adaptive
+    execution splits a skewed group across tasks and broadcasts the groups
+    when they are few.
     """
     keyed, groups = _groups(df, row_id, ignore)
-    g = groups.select(F.col("_fp").alias("_gfp"), F.col("_k").alias("_gk"), "_first")
-    cond = (keyed["_fp"] == g["_gfp"]) & (keyed["_k"] == g["_gk"])
+    g = groups.select(F.col("_fp").alias("_gfp"), "_first")
     return (
-        keyed.join(g, cond, "inner")
+        keyed.join(g, keyed["_fp"] == g["_gfp"], "inner")
         .where(F.col("_rid") != F.col("_first"))
         .select(F.col("_rid").alias(row_id), F.col("_first").alias("first_row_id"))
     )
