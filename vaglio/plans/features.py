@@ -91,10 +91,21 @@ def add_track_features(tracks: DataFrame, artists: DataFrame, as_of: dt.date | N
 
     One row per track and matching artist row: a key held by two artist
     records gives two rows, a track without a match one row.
+
+    The two joins on skewed keys (the popularity ranks on artist name and
+    popularity, the birth years on artist key) run on narrow key rows only;
+    their results are joined back to the full track rows once, on the unique
+    ``row_id``, so the wide rows (lyrics included) move at most once and
+    never by a skewed key.
     """
     base = tracks.columns
-    per_track = with_relative_popularity(with_aggressiveness(with_swear_ratio(tracks)))
-    joined = with_artist_age_at_release(per_track, artists)
+    per_track = with_aggressiveness(with_swear_ratio(tracks))
+    keys = tracks.select(col(ROW_ID).alias(ROW_ID), col("name_artist"), col("popularity"), col("id_artist"), col("year"))
+    ranked = with_relative_popularity(keys)
+    keyed = with_artist_age_at_release(ranked, artists).select(
+        col(ROW_ID).alias("_row"), "relative_popularity", "artist_age_at_release"
+    )
+    joined = per_track.join(keyed, per_track[ROW_ID] == keyed["_row"], "inner").drop("_row")
     out = with_calendar_features(joined, as_of)
     return out.select(*[col(c) for c in base], *[col(c) for c in TRACK_FEATURES])
 
