@@ -4,7 +4,7 @@
 
 or, with PySpark installed, ``python -m vaglio JOB --source DIR --output DIR``.
 ``--list`` prints the job names. The result is written with Spark's writer,
-so it is never collected to the driver.
+so it is never collected to the driver; an existing ``--output`` is an error.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"vaglio-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.source)
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 
 

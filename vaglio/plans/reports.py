@@ -16,9 +16,13 @@ log = logging.getLogger("vaglio")
 
 
 def save_report(df: DataFrame, folder: str, name: str) -> str:
-    """Write one report as Parquet below ``folder`` and return its path."""
+    """Write one report as Parquet below ``folder`` and return its path.
+
+    An existing report of that name is an error: nothing already on disk is
+    replaced.
+    """
     path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

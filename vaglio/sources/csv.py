@@ -97,10 +97,13 @@ def write_csv(
     *,
     sep: str = ",",
     quote_all: bool = False,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as CSV files with a header below ``path``.
 
+    By default an existing ``path`` is an error; ``mode`` takes Spark's save
+    modes for callers that mean to append or replace.
+
     NULL becomes an empty field and the empty string a quoted empty field
     (both read back as missing, as pandas reads them);
     fields holding the separator, a quote or a line break are quoted with inner
