@@ -106,3 +106,7 @@ def test_casts_are_plain_expressions(spark):
     df = one_column(spark, ["1"]).select(casts.to_long("v"), casts.to_double("v"), casts.parse_list("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_doubles_that_overflow_are_missing(spark):
+    assert cast_values(spark, ["1e308", "1E310", "-1e400", "1e-400"], casts.to_double("v")) == [1e308, None, None, 0.0]

@@ -41,6 +41,9 @@ CATEGORICAL_KEY = "vaglio.categorical"
 
 EMPTY_LIST_SQL = "CAST(array() AS ARRAY<STRING>)"
 
+# The largest finite double; anything of larger magnitude is infinite or NaN.
+LARGEST_DOUBLE = "1.7976931348623157E308D"
+
 
 def text_sql(name: str) -> str:
     """Text; NULL stays NULL."""
@@ -96,12 +99,28 @@ def long_sql(name: str, fail_on_fraction: bool = True) -> str:
     return whole_to_long_sql(f"({number_text_sql(name)})", name, fail_on_fraction)
 
 
-def double_sql(name: str) -> str:
-    """A double from decimal number text; junk, NaN and infinity text give NULL."""
+def double_text_sql(name: str) -> str:
+    """Decimal number text as a double, possibly infinite when it overflows; junk gives NULL."""
     c = ident(name)
     return f"CASE WHEN {c} RLIKE {string(NUMBER_PATTERN)} THEN try_cast({c} AS DOUBLE) END"
 
 
+def finite_sql(number: str) -> str:
+    """The double expression ``number`` where it is finite; NaN and infinities give NULL."""
+    return f"CASE WHEN abs({number}) <= {LARGEST_DOUBLE} THEN {number} END"
+
+
+def double_sql(name: str, parsed: str | None = None) -> str:
+    """A double from decimal number text; junk, NaN, infinity text and overflow give NULL.
+
+    A number too large for a double (such as ``1e400``) is no usable value,
+    like NaN, so it is missing rather than infinite. When casting many
+    columns, compute :func:`double_text_sql` in one projection and pass that
+    column as ``parsed``, so each text is parsed once.
+    """
+    return finite_sql(parsed if parsed is not None else f"({double_text_sql(name)})")
+
+
 def boolean_sql(name: str, fail_on_other: bool = True) -> str:
     """A boolean from flag text: True/true/1 and False/false/0; NULL stays NULL.
 

@@ -74,15 +74,16 @@ def _parsed(name: str) -> str:
 def cast_sql(name: str, kind: str, parsed: str | None = None) -> str:
     """SQL text casting one raw text column to its catalogue type.
 
-    For integer columns, ``parsed`` may name a column that already holds
-    :func:`~vaglio.functions.casts.number_text_sql` of the text.
+    For integer and double columns, ``parsed`` may name a column that
+    already holds :func:`~vaglio.functions.casts.number_text_sql` or
+    :func:`~vaglio.functions.casts.double_text_sql` of the text.
     """
     if kind == "date":
         return casts.date_sql(name)
     if kind == "long":
         return casts.whole_to_long_sql(ident(parsed), name) if parsed else casts.long_sql(name)
     if kind == "double":
-        return casts.double_sql(name)
+        return casts.double_sql(name, ident(parsed) if parsed else None)
     if kind == "boolean":
         return casts.boolean_sql(name)
     if kind == "list":
@@ -100,16 +101,18 @@ def cast_column(name: str, kind: str) -> Column:
 def cast_table(raw: DataFrame, types: tuple[tuple[str, str], ...]) -> DataFrame:
     """``row_id`` and every typed column of ``types``, cast in two projections.
 
-    The first parses integer text into decimals once; the second turns them
-    into integers and casts everything else, so every downstream expression
+    The first parses integer text into decimals and decimal text into
+    doubles once; the second turns them into integers and finite doubles and
+    casts everything else, so every downstream expression
     stays small. Categorical columns are tagged in the schema metadata.
     """
-    longs = [n for n, k in types if k == "long"]
-    if longs:
-        raw = raw.selectExpr("*", *[f"{casts.number_text_sql(n)} AS {ident(_parsed(n))}" for n in longs])
+    first_pass = {"long": casts.number_text_sql, "double": casts.double_text_sql}
+    parsed = [f"{first_pass[k](n)} AS {ident(_parsed(n))}" for n, k in types if k in first_pass]
+    if parsed:
+        raw = raw.selectExpr("*", *parsed)
     typed = raw.selectExpr(
         ident(ROW_ID),
-        *[f"{cast_sql(n, k, _parsed(n) if k == 'long' else None)} AS {ident(n)}" for n, k in types],
+        *[f"{cast_sql(n, k, _parsed(n) if k in first_pass else None)} AS {ident(n)}" for n, k in types],
     )
     for n, k in types:
         if k == "category":

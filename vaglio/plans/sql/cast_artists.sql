@@ -14,6 +14,6 @@ SELECT
     "province" AS "province",
     "region" AS "region",
     "country" AS "country",
-    CASE WHEN regexp_full_match("latitude", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST("latitude" AS DOUBLE) END AS "latitude",
-    CASE WHEN regexp_full_match("longitude", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST("longitude" AS DOUBLE) END AS "longitude"
+    CASE WHEN regexp_full_match("latitude", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST("latitude" AS DOUBLE)) THEN TRY_CAST("latitude" AS DOUBLE) END AS "latitude",
+    CASE WHEN regexp_full_match("longitude", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST("longitude" AS DOUBLE)) THEN TRY_CAST("longitude" AS DOUBLE) END AS "longitude"
 FROM raw_artists
