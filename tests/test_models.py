@@ -51,9 +51,16 @@ def test_cluster_job_labels_every_track(spark, small_dir):
     assert {r["cluster"] for r in out.collect()} <= set(range(4))
 
 
-def test_prediction_job_scores_every_track_and_is_no_worse_than_the_mean(spark, small_dir):
+def test_prediction_job_scores_every_track(spark, small_dir):
     out = models.popularity_predictions(spark, small_dir)
+    assert out.columns == ["row_id", "popularity", "prediction"]
     assert out.count() == spark.read.parquet(f"{small_dir}/tracks.parquet").count()
     assert out.where("prediction IS NULL").count() == 0
-    err = models.held_out_error(out).first()
+    bounds = out.agg(F.min("prediction").alias("lo"), F.max("prediction").alias("hi")).first()
+    assert 0 <= bounds["lo"] <= bounds["hi"] <= 100
+
+
+def test_prediction_on_held_out_rows_is_no_worse_than_the_mean(spark, small_dir):
+    err = models.held_out_evaluation(spark, small_dir).first()
+    assert err["n_held_out"] > 0
     assert err["rmse"] <= 1.1 * err["baseline_rmse"]

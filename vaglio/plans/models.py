@@ -36,7 +36,7 @@ CONTEXT_FEATURES = ("aggressiveness", "duration_ms", "song_age", "artist_age_at_
 CLUSTER_FEATURES = LYRIC_FEATURES + AUDIO_FEATURES
 POPULARITY_FEATURES = LYRIC_FEATURES + AUDIO_FEATURES + CONTEXT_FEATURES
 
-# Share of rows held out from training, chosen by a hash of the row id so the split is repeatable.
+# Rows held out when the popularity model is evaluated: one bucket of this many, chosen by a hash of the row id.
 HELD_OUT_BUCKETS = 5
 
 
@@ -123,19 +123,33 @@ def track_clusters(spark: SparkSession, source_dir: str, k: int = 6) -> DataFram
     return assign_clusters(table, fit_clusters(table, CLUSTER_FEATURES, k))
 
 
+def labelled(table: DataFrame) -> DataFrame:
+    """The rows with a usable popularity (0 to 100) and that popularity as the double ``_label``."""
+    return table.where(F.col("popularity").between(0, 100)).withColumn("_label", F.col("popularity").cast("double"))
+
+
 def popularity_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every track row with its predicted popularity: ``row_id, popularity, prediction, held_out``.
+    """Every track row with its predicted popularity: ``row_id, popularity, prediction``.
 
-    The forest is trained on the rows with a popularity between 0 and 100
-    outside the held-out bucket; ``held_out`` marks the rows it never saw,
-    on which its accuracy can be judged.
+    The forest is trained on every row with a popularity between 0 and 100
+    and scores every row, those without a usable popularity included.
+    :func:`held_out_evaluation` judges the same model on rows it never saw.
     """
-    table = model_table(spark, source_dir).withColumn("held_out", held_out())
-    labelled = table.where(~F.col("held_out") & F.col("popularity").between(0, 100)).withColumn(
-        "_label", F.col("popularity").cast("double")
-    )
-    model = fit_regressor(labelled, POPULARITY_FEATURES, "_label")
-    return model.transform(table).select(ROW_ID, "popularity", "prediction", "held_out")
+    table = model_table(spark, source_dir)
+    model = fit_regressor(labelled(table), POPULARITY_FEATURES, "_label")
+    return model.transform(table).select(ROW_ID, "popularity", "prediction")
+
+
+def held_out_evaluation(spark: SparkSession, source_dir: str, buckets: int = HELD_OUT_BUCKETS) -> DataFrame:
+    """One row: the popularity model's error on held-out rows, and that of predicting the training mean.
+
+    The model is trained without one hash bucket of ``buckets`` (chosen by
+    the row id, so the split is repeatable) and scored on that bucket.
+    """
+    table = model_table(spark, source_dir).withColumn("held_out", held_out(ROW_ID, buckets))
+    model = fit_regressor(labelled(table).where(~F.col("held_out")), POPULARITY_FEATURES, "_label")
+    scored = model.transform(labelled(table)).select(ROW_ID, "popularity", "prediction", "held_out")
+    return held_out_error(scored)
 
 
 def held_out_error(predictions: DataFrame, label: str = "popularity") -> DataFrame:
