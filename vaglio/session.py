@@ -18,9 +18,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the ``spark.checkpoint.dir`` setting, or from the folder already
-    given to the SparkContext. Where neither is set, a folder below the
-    session's warehouse directory is used and registered as the checkpoint
-    folder, so that ``DataFrame.checkpoint()`` works as well.
+    given to the SparkContext. A cluster must name one, since every executor
+    has to reach the files; only a local session (a single machine) falls
+    back to a folder below its warehouse directory, which is then registered
+    as the checkpoint folder so that ``DataFrame.checkpoint()`` works as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -28,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage that every executor can reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/_vaglio_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
