@@ -119,3 +119,21 @@ def test_top_keys_breaks_ties_by_key(spark):
     df = spark.createDataFrame([(k,) for k in ["b", "a", "b", "a", "c", None, None, None]], "k string")
     got = [(r["position"], r["k"], r["n_rows"], r["share"]) for r in groups.top_keys(df, "k", 2).orderBy("position").collect()]
     assert got == [(1, "a", 2, 0.25), (2, "b", 2, 0.25)]
+
+
+def test_correlation_survives_large_offsets_and_pairwise_constants(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(300):
+        a = 1e9 + rnd.gauss(0, 1)
+        b = 3 * (a - 1e9) + rnd.gauss(0, 0.5) + 5e8
+        # c is constant on the rows where d is present, and varies elsewhere.
+        d = rnd.gauss(0, 1) if i % 2 == 0 else None
+        c = 7.0 if i % 2 == 0 else rnd.gauss(0, 1)
+        rows.append((i, a, b, c, d))
+    df = spark.createDataFrame(rows, "row_id long, a double, b double, c double, d double")
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in stats.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    local = {n: [r[k] for r in rows] for k, n in enumerate(["row_id", "a", "b", "c", "d"])}
+    assert got[("a", "b")] == pytest.approx(pearson(local["a"], local["b"]), abs=1e-7)
+    assert got[("c", "d")] is None and got[("d", "c")] is None
+    assert got[("a", "c")] == pytest.approx(pearson(local["a"], local["c"]), abs=1e-7)
