@@ -71,9 +71,10 @@ def clean_tracks(spark: SparkSession, source_dir: str, output_dir: str | None =
     repeated per report and each report's plan starts from a short lineage.
 
     Writes, below ``output_dir`` (a new run folder by default): the cast
-    table, the quality summary and rule coverage of the cast table, the sparse rows at 30% with
-    their count, the correlation screen, and the cleaned table as CSV in
-    ``tracks``.
+    table, the quality summary and rule coverage of the cast table, the
+    sparse rows at 30% with their count, the correlation screen, and the
+    cleaned table as CSV in ``tracks``. None of these may exist yet: the job
+    never replaces earlier output.
     """
     folder = output_dir or run_dir(spark, "clean-tracks")
     cast = save_and_reload(cast_tracks_of(spark, source_dir), folder, "cast_tracks")
