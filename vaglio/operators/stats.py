@@ -25,20 +25,16 @@ def _as_double_sql(df: DataFrame, name: str) -> str:
 def _pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Co-moments of each column pair over the rows where both values are present.
 
-    Each row packs its values, centred on the column means, into one array
-    and meets a broadcast table of the column-index pairs (its size is fixed
-    by the schema: at most ``len(columns) ** 2`` rows), giving one
-    ``(i, j, x, y)`` cell per pair. The cells are aggregated by pair with
-    plain sums, which centring keeps well conditioned; the pairing and the
-    partial aggregate run in the same task, so only one small state per pair
-    and task is shuffled, whatever the row count. The means are one extra
-    pass that returns a single row.
+    Each row packs its values into one array and meets a broadcast table of
+    the column-index pairs (its size is fixed by the schema: at most
+    ``len(columns) ** 2`` rows), giving one ``(i, j, x, y)`` cell per pair.
+    The cells are aggregated by pair with Spark's numerically stable
+    co-moment aggregates; the pairing and the partial aggregate run in the
+    same task, so only one small state per pair and task is shuffled,
+    whatever the row count.
     """
     spark = df.sparkSession
-    values = [_as_double_sql(df, c) for c in columns]
-    means = df.selectExpr(*[f"avg({v}) AS _m{k}" for k, v in enumerate(values)])
-    centred = ", ".join(f"{v} - coalesce(_m{k}, 0.0D)" for k, v in enumerate(values))
-    packed = df.crossJoin(F.broadcast(means)).selectExpr(f"array({centred}) AS _v")
+    packed = df.selectExpr("array(" + ", ".join(_as_double_sql(df, c) for c in columns) + ") AS _v")
     index = spark.createDataFrame([(i + 1, j + 1) for i, j in pairs], "i int, j int")
     x, y = F.col("x"), F.col("y")
     return (
@@ -53,28 +49,14 @@ def _pair_moments(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[i
         .groupBy("i", "j")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(x).alias("sx"),
-            F.sum(y).alias("sy"),
-            F.sum(x * x).alias("sxx_raw"),
-            F.sum(y * y).alias("syy_raw"),
-            F.sum(x * y).alias("sxy_raw"),
+            F.regr_sxx(y, x).alias("sxx"),
+            F.regr_syy(y, x).alias("syy"),
+            F.regr_sxy(y, x).alias("sxy"),
             F.min(x).alias("min_x"),
             F.max(x).alias("max_x"),
             F.min(y).alias("min_y"),
             F.max(y).alias("max_y"),
         )
-        .select(
-            "i",
-            "j",
-            "n",
-            (F.col("sxx_raw") - F.col("sx") * F.col("sx") / F.col("n")).alias("sxx"),
-            (F.col("syy_raw") - F.col("sy") * F.col("sy") / F.col("n")).alias("syy"),
-            (F.col("sxy_raw") - F.col("sx") * F.col("sy") / F.col("n")).alias("sxy"),
-            "min_x",
-            "max_x",
-            "min_y",
-            "max_y",
-        )
     )
 
 
