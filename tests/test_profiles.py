@@ -155,3 +155,10 @@ def test_duplicates_across_types_and_missing_fields(spark):
     df = spark.createDataFrame(data, "row_id long, a string, b string, d double, l array<string>, t date")
     got = sorted(tuple(r) for r in duplicates.duplicate_rows(df, "row_id").collect())
     assert got == [(2, 1), (6, 5)]
+
+
+def test_top_values_per_field_ranks_within_each_field(spark, rows):
+    cells = profile.field_labels(rows, {"k": F.coalesce(F.col("k"), F.lit("nan")), "s": F.coalesce(F.col("s"), F.lit("nan"))})
+    assert cells.count() == 14
+    got = [tuple(r) for r in profile.top_values_per_field(cells, {"k": 2, "s": 5}).orderBy("field", "position").collect()]
+    assert got == [("k", 1, "a", 3), ("k", 2, "b", 2), ("s", 1, "nan", 4), ("s", 2, "x", 2), ("s", 3, "y", 1)]

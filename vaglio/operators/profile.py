@@ -148,6 +148,30 @@ def top_values(df: DataFrame, label: Column, n: int) -> DataFrame:
     return ranked.where(F.col("position") <= n).select("position", "label", "count")
 
 
+def field_labels(df: DataFrame, labels: dict[str, Column]) -> DataFrame:
+    """One ``(field, label)`` cell per row and named label expression: several fields unpivoted in one scan."""
+    cells = F.array(*[F.struct(F.lit(name).alias("field"), label.alias("label")) for name, label in labels.items()])
+    return df.select(F.inline(cells))
+
+
+def top_values_per_field(cells: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """The most frequent labels of each field of ``(field, label)`` cells, ties by the smaller label.
+
+    Columns: ``field, position, label, count``; field ``f`` keeps its first
+    ``limits[f]`` labels. One aggregate counts every field at once; each
+    field's labels are then ranked within that field (a per-task group limit
+    keeps at most the largest limit per field before the final ranking).
+    """
+    counts = cells.groupBy("field", "label").agg(F.count(F.lit(1)).alias("count"))
+    order = Window.partitionBy("field").orderBy(F.desc("count"), F.asc("label"))
+    ranked = counts.withColumn("position", F.row_number().over(order).cast("int"))
+    kept = ranked.where(F.col("position") <= max(limits.values()))
+    per_field = F.create_map(*[F.lit(x) for kv in limits.items() for x in kv])
+    return kept.where(F.col("position") <= F.element_at(per_field, F.col("field"))).select(
+        "field", "position", "label", "count"
+    )
+
+
 def ranked_report(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """A small report with its display order made explicit as a 1-based ``rank_name`` column.
 

@@ -179,23 +179,21 @@ def category_distributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top values of gender, recoded province, language and the explicit flag on the raw tables.
 
     Columns: ``field, position, label, count``; missing is labelled ``nan``.
+    Each table is scanned once: its fields are unpivoted into ``(field,
+    label)`` cells, counted together and ranked within each field.
     """
     artists = raw_artists(spark, source_dir).select(ROW_ID, "gender", "province")
     recoded = recode(artists, "province", province_codes(spark, source_dir), "province", "code", "province_abbrev")
-    tracks = raw_tracks(spark, source_dir).select("language", "explicit")
-    parts = [
-        ("gender", artists, "gender", 5),
-        ("province", recoded, "province_abbrev", 15),
-        ("language", tracks, "language", 10),
-        ("explicit", tracks, "explicit", 3),
-    ]
-    out = None
-    for field, df, column, n in parts:
-        top = profile.top_values(df, fx.category_label(col(column)), n).select(
-            F.lit(field).alias("field"), "position", "label", "count"
-        )
-        out = top if out is None else out.unionByName(top)
-    return out
+    artist_cells = profile.field_labels(
+        recoded,
+        {"gender": fx.category_label(col("gender")), "province": fx.category_label(col("province_abbrev"))},
+    )
+    track_cells = profile.field_labels(
+        raw_tracks(spark, source_dir),
+        {"language": fx.category_label(col("language")), "explicit": fx.category_label(col("explicit"))},
+    )
+    limits = {"gender": 5, "province": 15, "language": 10, "explicit": 3}
+    return profile.top_values_per_field(artist_cells.unionByName(track_cells), limits)
 
 
 # --------------------------------------------------------------- missingness
