@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from vaglio.functions.sql import ident, string
+from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
 
 
 def _compared(df: DataFrame, row_id: str, ignore: Iterable[str]) -> list[str]:
@@ -56,20 +57,22 @@ def _groups(df: DataFrame, row_id: str, ignore: Iterable[str]) -> tuple[DataFram
     return keyed, groups
 
 
-def duplicate_rows(df: DataFrame, row_id: str, ignore: Iterable[str] = ()) -> DataFrame:
+def duplicate_rows(df: DataFrame, row_id: str, ignore: Iterable[str] = (), hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows that repeat an earlier row: ``row_id, first_row_id``.
 
     Two rows are equal when every column except ``row_id`` and ``ignore`` is
     equal, NULL equal to NULL (compared through :func:`row_digest_sql`). In
     each group the smallest ``row_id`` is the original and is not reported.
-    The row ids are joined back to the groups on the digest; adaptive
-    execution splits a skewed group across tasks and broadcasts the groups
-    when they are few.
+    The row ids are joined back to the groups on the digest; a group of more
+    than ``hot_rows`` copies is spread over many tasks by
+    :func:`~vaglio.operators.joins.salted_join`, so even a record copied a
+    billion times never lands in one task.
     """
     keyed, groups = _groups(df, row_id, ignore)
-    g = groups.select(F.col("_fp").alias("_gfp"), "_first")
+    firsts = groups.select(F.col("_fp").alias("_gfp"), "_first")
+    hot = groups.where(F.col("_n") > hot_rows).select("_fp")
     return (
-        keyed.join(g, keyed["_fp"] == g["_gfp"], "inner")
+        salted_join(keyed, firsts, [("_fp", "_gfp")], "inner", hot, "_rid")
         .where(F.col("_rid") != F.col("_first"))
         .select(F.col("_rid").alias(row_id), F.col("_first").alias("first_row_id"))
     )

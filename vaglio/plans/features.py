@@ -56,7 +56,7 @@ def with_aggressiveness(tracks: DataFrame) -> DataFrame:
 
 def with_relative_popularity(tracks: DataFrame) -> DataFrame:
     """Add the dense rank of ``popularity`` among tracks of the same ``name_artist``, 1 the most popular."""
-    return groups.dense_rank_within(tracks, "name_artist", "popularity", "relative_popularity")
+    return groups.dense_rank_within(tracks, "name_artist", "popularity", "relative_popularity", spread_by=ROW_ID)
 
 
 def artist_birth_years(artists: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vaglio.functions import features as fx
 from vaglio.operators.columns import col
+from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
 from vaglio.plans.catalogue import cleaned_artists, cleaned_tracks
 from vaglio.plans.features import with_aggressiveness, with_calendar_features, with_swear_ratio
 from vaglio.plans.music import CATALOGUE_AS_OF, ROW_ID
@@ -44,7 +45,9 @@ def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per track row with every model input as a double (NULL where unknown).
 
     The artist birth year comes from a per-key aggregate of the artists, so a
-    key held by two artist records still gives one row per track.
+    key held by two artist records still gives one row per track; an artist
+    key with very many tracks is joined over many tasks (see
+    :func:`~vaglio.operators.joins.salted_join`).
     """
     tracks = with_aggressiveness(with_swear_ratio(cleaned_tracks(spark, source_dir)))
     tracks = with_calendar_features(tracks, CATALOGUE_AS_OF)
@@ -53,7 +56,13 @@ def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(col("id_author").alias("_key"))
         .agg(F.min(fx.birth_year(col("birth_date"))).alias("_birth_year"))
     )
-    joined = tracks.join(births, tracks["id_artist"] == births["_key"], "left")
+    hot = (
+        tracks.groupBy("id_artist")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > HOT_KEY_ROWS)
+        .select("id_artist")
+    )
+    joined = salted_join(tracks, births, [("id_artist", "_key")], "left", hot, ROW_ID)
     derived = {
         "artist_age_at_release": col("year") - F.col("_birth_year"),
         "explicit_flag": col("explicit").cast("int"),
