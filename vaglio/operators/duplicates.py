@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from vaglio.functions.sql import ident, string
 from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
+from vaglio.session import cut_lineage
 
 
 def _compared(df: DataFrame, row_id: str, ignore: Iterable[str]) -> list[str]:
@@ -39,9 +40,13 @@ def row_digest_sql(df: DataFrame, names: list[str]) -> str:
     return f"unhex(md5(to_json(named_struct({fields}))))"
 
 
-def _groups(df: DataFrame, row_id: str, ignore: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+def _groups(df: DataFrame, row_id: str, ignore: Iterable[str], saved: bool = False) -> tuple[DataFrame, DataFrame]:
     """Row digests and the groups of equal rows that have more than one member.
 
+    With ``saved``, the ``(row id, digest)`` pairs are computed once and
+    checkpointed, for callers that read them several times; the digest of a
+    whole row is the expensive part.
+
     Only the row id and the 16-byte digest leave the scan, so the shuffle
     carries a few dozen bytes per row however wide the rows are (long lyrics
     included). Equal digests are grouped with a hash aggregate: copies inside
@@ -49,6 +54,8 @@ def _groups(df: DataFrame, row_id: str, ignore: Iterable[str]) -> tuple[DataFram
     share of the table costs one partial row per task.
     """
     keyed = df.selectExpr(f"{ident(row_id)} AS _rid", f"{row_digest_sql(df, _compared(df, row_id, ignore))} AS _fp")
+    if saved:
+        keyed = cut_lineage(keyed)
     groups = (
         keyed.groupBy("_fp")
         .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -63,12 +70,15 @@ def duplicate_rows(df: DataFrame, row_id: str, ignore: Iterable[str] = (), hot_r
     Two rows are equal when every column except ``row_id`` and ``ignore`` is
     equal, NULL equal to NULL (compared through :func:`row_digest_sql`). In
     each group the smallest ``row_id`` is the original and is not reported.
-    The row ids are joined back to the groups on the digest; a group of more
+    The ``(row id, digest)`` pairs are computed once and checkpointed (a few
+    dozen bytes per row), so the group aggregate, the hot-group count and
+    the join back all read them instead of digesting every row again. This
+    runs one Spark job when called. The row ids are joined back to the groups on the digest; a group of more
     than ``hot_rows`` copies is spread over many tasks by
     :func:`~vaglio.operators.joins.salted_join`, so even a record copied a
     billion times never lands in one task.
     """
-    keyed, groups = _groups(df, row_id, ignore)
+    keyed, groups = _groups(df, row_id, ignore, saved=True)
     firsts = groups.select(F.col("_fp").alias("_gfp"), "_first")
     hot = groups.where(F.col("_n") > hot_rows).select("_fp")
     return (

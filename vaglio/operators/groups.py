@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaglio.operators.columns import col
 from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
+from vaglio.session import cut_lineage
 
 
 def group_rate(df: DataFrame, key: str, flag: str, count_name: str, total_name: str, rate_name: str) -> DataFrame:
@@ -43,13 +44,17 @@ def dense_rank_within(
     With ``spread_by`` (a column such as a row id), a pair held by more than
     ``hot_rows`` rows is joined back over many tasks by
     :func:`~vaglio.operators.joins.salted_join`; the pair counts come from the
-    same aggregate that finds the distinct pairs.
+    same aggregate that finds the distinct pairs, which is then checkpointed
+    (one Spark job when called) so the ranking and the hot-pair list read it
+    once.
     """
     pairs = (
         df.where(col(group).isNotNull() & col(value).isNotNull())
         .groupBy(col(group).alias("_g"), col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    if spread_by is not None:
+        pairs = cut_lineage(pairs)
     order = F.desc("_v") if descending else F.asc("_v")
     ranks = pairs.withColumn(output, F.dense_rank().over(Window.partitionBy("_g").orderBy(order)).cast("long"))
     ranks = ranks.select("_g", "_v", output)

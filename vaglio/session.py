@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, also registered for ``DataFrame.checkpoint()``.
 
     Read from the ``spark.checkpoint.dir`` setting, or from the folder already
     given to the SparkContext. A cluster must name one, since every executor
@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -40,3 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job that writes files, below :func:`shared_dir`."""
     return f"{shared_dir(spark)}/vaglio/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared checkpoint folder (``DataFrame.checkpoint``).
+
+    For a narrow intermediate that several later steps read: they read the
+    saved rows instead of recomputing them, and a lost executor costs a
+    re-read rather than a recomputation of the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
