@@ -49,15 +49,15 @@ def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     key with very many tracks is joined over many tasks (see
     :func:`~vaglio.operators.joins.salted_join`).
     """
-    tracks = with_aggressiveness(with_swear_ratio(cleaned_tracks(spark, source_dir)))
-    tracks = with_calendar_features(tracks, CATALOGUE_AS_OF)
+    cleaned = cleaned_tracks(spark, source_dir)
+    tracks = with_calendar_features(with_aggressiveness(with_swear_ratio(cleaned)), CATALOGUE_AS_OF)
     births = (
         cleaned_artists(spark, source_dir)
         .groupBy(col("id_author").alias("_key"))
         .agg(F.min(fx.birth_year(col("birth_date"))).alias("_birth_year"))
     )
     hot = (
-        tracks.groupBy("id_artist")
+        cleaned.groupBy("id_artist")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > HOT_KEY_ROWS)
         .select("id_artist")
