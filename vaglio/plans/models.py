@@ -142,7 +142,7 @@ def popularity_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The forest is trained on every row with a popularity between 0 and 100
     and scores every row, those without a usable popularity included.
-    :func:`held_out_evaluation` judges the same model on rows it never saw.
+    :func:`held_out_evaluation` evaluates the same model on rows it never saw.
     """
     table = model_table(spark, source_dir)
     model = fit_regressor(labelled(table), POPULARITY_FEATURES, "_label")
