@@ -90,7 +90,7 @@ def _without_empty_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return [c for c in columns if counts[c] > 0]
 
 
-def fit_clusters(df: DataFrame, columns: Sequence[str], k: int = 6, seed: int = 11, max_iter: int = 30) -> PipelineModel:
+def fit_clusters(df: DataFrame, columns: Sequence[str], k: int = 6, seed: int = 11, max_iter: int = 20) -> PipelineModel:
     """Fit k-means on the standardized ``columns`` of ``df`` (gaps filled with the mean)."""
     usable = _without_empty_columns(df, columns)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter)
@@ -112,7 +112,7 @@ def held_out(row_id: str = ROW_ID, buckets: int = HELD_OUT_BUCKETS):
 
 
 def fit_regressor(
-    df: DataFrame, columns: Sequence[str], label: str, seed: int = 13, trees: int = 40, depth: int = 6
+    df: DataFrame, columns: Sequence[str], label: str, seed: int = 13, trees: int = 20, depth: int = 6
 ) -> PipelineModel:
     """Fit a random forest for ``label`` on the standardized ``columns`` of the rows of ``df`` that have a label."""
     usable = _without_empty_columns(df, columns)
