@@ -24,7 +24,7 @@ def is_missing_sql(df: DataFrame, name: str) -> str:
     """
     c = ident(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return f"({c} IS NULL OR isnan({c}))"
+        return f"(nanvl({c}, NULL) IS NULL)"
     return f"({c} IS NULL)"
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaglio.functions.sql import string
 from vaglio.operators.columns import col, is_missing_sql
 
 
@@ -42,10 +43,12 @@ def row_missingness(df: DataFrame, row_id: str, columns: Iterable[str] | None =
     rounded half-to-even to 3 decimals. A narrow projection and filter.
     """
     names = _counted(df, row_id, columns)
-    return (
-        df.select(col(row_id).alias(row_id), gap_count(df, names).alias("missing_count"))
-        .where(F.col("missing_count") > 0)
-        .withColumn("missing_pct", F.bround(F.col("missing_count") / F.lit(float(len(names))), 3))
+    counted = df.select(col(row_id).alias("_row"), gap_count(df, names).alias("_gaps"))
+    # A filter on a generator's output stays above the generator, so the gap
+    # count is computed once instead of being inlined into the scan's filter.
+    shielded = counted.selectExpr(f"inline(array(named_struct({string(row_id)}, _row, 'missing_count', _gaps)))")
+    return shielded.where(F.col("missing_count") > 0).withColumn(
+        "missing_pct", F.bround(F.col("missing_count") / F.lit(float(len(names))), 3)
     )
 
 
