@@ -42,18 +42,19 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _ranks(content: bytes) -> dict[bytes, int]:
+def ranks_of(content: bytes) -> dict[bytes, int]:
+    """Each token of a vocabulary file with its id."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
 @lru_cache(maxsize=2)
 def _merger(content: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=_ranks(content), special_tokens={})
+    return tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks_of(content), special_tokens={})
 
 
 @lru_cache(maxsize=2)
 def _token_bytes(content: bytes) -> pa.Array:
-    ranks = _ranks(content)
+    ranks = ranks_of(content)
     known = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         known[rank] = token

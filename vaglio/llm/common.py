@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +44,27 @@ def words(text: Column) -> Column:
 def sampled(df: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of their key: the same rows on every run."""
     return df.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), key).limit(size)
+
+
+def with_results(
+    documents: DataFrame, inputs: list[Column], keep: tuple[str, ...], compute: Callable[..., list[pa.Array]], results: str
+) -> DataFrame:
+    """The columns ``keep`` of every row of ``documents`` and the ``results`` computed from its text.
+
+    ``compute`` gets Arrow arrays of the text and of ``inputs``, a batch at a time. The columns
+    travel under names of their own, so any name may be kept.
+    """
+    others = [c for c in keep if c != "text"]
+    own = documents.select(F.col("text").alias("text"), *(x.alias(f"in{k}") for k, x in enumerate(inputs)), *(F.col(c).alias(f"own{k}") for k, c in enumerate(others)))
+    passed = 1 + len(inputs)
+    schema = ", ".join(["text string"] * ("text" in keep) + [f"{n} {kind}" for n, kind in own.dtypes[passed:]] + [results])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = compute(*batch.columns[:passed])
+            columns = [*batch.columns[: "text" in keep], *batch.columns[passed:], *found]
+            yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
+
+    found = own.mapInArrow(run, schema)
+    named = {c: f"own{k}" for k, c in enumerate(others)} | {"text": "text"}
+    return found.select(*(F.col(named[c]).alias(c) for c in keep), *(x.split()[0] for x in results.split(", ")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaglio.llm.common import table
+from vaglio.llm.common import table, with_results
 from vaglio.llm.word_hashes import utf8_buffers
 
 #: Training texts of each language, at most, and landmarks of all languages together.
@@ -139,24 +139,16 @@ def predict_language(documents: DataFrame, model: LanguageModel, keep: tuple[str
     The whole text is read and nothing else. Null texts and texts without a letter get ``und``
     and score 0; so does every text if the model knows no language.
     """
-    names = [f"c{k}" for k in range(len(keep))]
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    own = documents.select(F.col("text").alias("_text"), letters.alias("_letters"), *(F.col(c).alias(n) for c, n in zip(keep, names)))
-    schema = ", ".join(f"{n} {kind}" for n, kind in own.dtypes[2:]) + ", lang_pred string, score double"
+    def compute(texts: pa.Array, letters: pa.Array) -> list[pa.Array]:
+        known = letters.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+        best, score = np.full(len(known), -1), np.zeros(len(known))
+        if known.any():
+            best, score = model.predict(*utf8_buffers(texts), model.columns())
+        names = np.array([*model.languages, UNKNOWN], dtype=object)
+        return [pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0), pa.float64())]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = model.columns()
-        names_of = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in batches:
-            known = batch.column(1).to_numpy(zero_copy_only=False) & bool(model.languages)
-            best, score = np.full(len(known), -1), np.zeros(len(known))
-            if model.languages and len(known):
-                best, score = model.predict(*utf8_buffers(batch.column(0)), columns)
-            found = [pa.array(names_of[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0), pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *found], names=[*names, "lang_pred", "score"])
-
-    found = own.mapInArrow(run, schema)
-    return found.select(*(F.col(n).alias(c) for n, c in zip(names, keep)), "lang_pred", "score")
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return with_results(documents, [letters], keep, compute, "lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaglio.llm.common import sampled, table
+from vaglio.llm.common import sampled, table, with_results
 from vaglio.llm.word_hashes import shingles, utf8_buffers, words_of_texts
 
 #: Labelled texts that the model is fitted on, at most.
@@ -196,17 +196,8 @@ def score_quality(documents: DataFrame, model: AdditiveModel, keep: tuple[str, .
     The score reads the whole text and nothing else; null counts as empty. Repeated rows give
     repeated results.
     """
-    names = [f"c{k}" for k in range(len(keep))]
-    own = documents.select(F.col("text").alias("_text"), *(F.col(c).alias(n) for c, n in zip(keep, names)))
-    schema = ", ".join(f"{n} {kind}" for n, kind in own.dtypes[1:]) + ", score double"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = pa.array(model.score(text_statistics(batch.column(0))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], score], names=[*names, "score"])
-
-    scored = own.mapInArrow(run, schema).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-    return scored.select(*(F.col(n).alias(c) for n, c in zip(names, keep)), "score", "predicted")
+    scored = with_results(documents, [], keep, lambda texts: [pa.array(model.score(text_statistics(texts)))], "score double")
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
