@@ -83,12 +83,14 @@ def with_next(documents: DataFrame, ranged: Column) -> DataFrame:
     above = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
     visits = saved(tops.select("doc_id", above.alias("_above")), "range_tops")
     placed = documents.join(visits, "doc_id", "left").withColumn("_range", ranged)
-    own = F.struct(F.col("_range").alias("at"), F.lit(False).alias("visits"))
-    visit = F.struct(F.col("_above").alias("at"), F.lit(True).alias("visits"))
-    placed = placed.withColumn("_place", F.explode(F.when(F.col("_above").isNull(), F.array(own)).otherwise(F.array(own, visit))))
-    order = Window.partitionBy("_place.at").orderBy("_place.visits", F.desc("doc_id"), "text")
-    found = placed.withColumn("next_text", F.lead("text").over(order)).withColumn("next_sketch", F.lead("sketch").over(order))
-    return found.filter("not _place.visits").select("doc_id", "text", "sketch", "next_text", "next_sketch")
+    own = F.struct(F.col("_range").alias("_at"), F.lit(False).alias("_visits"))
+    visit = F.struct(F.col("_above").alias("_at"), F.lit(True).alias("_visits"))
+    place = F.explode(F.when(F.col("_above").isNull(), F.array(own)).otherwise(F.array(own, visit)))
+    placed = placed.select("doc_id", "text", "sketch", place.alias("_place")).select("doc_id", "text", "sketch", "_place.*")
+    # one window over one shuffle brings both values of the next row
+    order = Window.partitionBy("_at").orderBy("_visits", F.desc("doc_id"), "text")
+    found = placed.withColumn("_next", F.lead(F.struct("text", "sketch")).over(order)).filter("not _visits")
+    return found.select("doc_id", "text", "sketch", F.col("_next.text").alias("next_text"), F.col("_next.sketch").alias("next_sketch"))
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
