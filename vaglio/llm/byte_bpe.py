@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,10 @@ SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Documents in a block, at most.
 BLOCK_ROWS = 4_000
 
-_BLOCKS = "block long, place int, word string, doc_ids array<long>, counts array<int>, places binary"
+#: Encoded words that a task remembers, at most.
+REMEMBERED = 400_000
+
+_BLOCKS = "block long, part int, places binary, lengths binary, words binary, doc_ids array<long>, counts array<int>"
 
 
 def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
@@ -71,29 +75,32 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From doc_id and an array of words per document: the word list of each block, then its documents."""
+def _word_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """From doc_id and an array of words per document: the word list of each block in parts, then its documents."""
     names = [x.split()[0] for x in _BLOCKS.split(", ")]
-    kinds = [pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     for whole in batches:
         for first in range(0, whole.num_rows, BLOCK_ROWS):
             batch = whole.slice(first, BLOCK_ROWS)
             block = uuid.uuid4().int >> 65
             lists = batch.column(1)
             coded = lists.flatten().dictionary_encode()
-            found, places = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+            found, places = coded.dictionary.cast(pa.large_binary()), coded.indices.to_numpy(zero_copy_only=False)
             # frequent words get small places, which pack well
             order = np.argsort(-np.bincount(places, minlength=len(found)), kind="stable")
             place = np.empty(len(found), dtype=np.int64)
             place[order] = np.arange(len(found))
-            for at in range(0, len(found), 50_000):
-                part = found.take(pa.array(order[at : at + 50_000]))
-                size = len(part)
-                columns = [pa.array(np.full(size, block)), pa.array(np.arange(at, at + size, dtype=np.int32)), part.cast(pa.string())]
-                yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(size, k) for k in kinds[3:])], names=names)
-            counts = lists.value_lengths().fill_null(0).to_pylist()
-            row = [[block], [None], [None], [batch.column(0).to_pylist()], [counts], [_pack(place[places])]]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], names=names)
+            part = np.array([crc32(word) for word in found.to_pylist()], dtype=np.int64)[order] % parts
+            by_part = np.argsort(part, kind="stable")
+            rows = []
+            for own in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1) if len(by_part) else []:
+                words = found.take(pa.array(order[own])).to_pylist()
+                rows.append((block, int(part[own[0]]), _pack(own), _pack(np.array([len(w) for w in words])), zstandard.compress(b"".join(words), 3), None, None))
+            rows.append((block, None, _pack(place[places]), None, None, batch.column(0).to_pylist(), lists.value_lengths().fill_null(0).to_pylist()))
+            done = pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=names)
+            del coded, found, places, rows
+            yield done
+        pa.default_memory_pool().release_unused()
 
 
 def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
@@ -107,35 +114,49 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     cut = own.select("doc_id", F.regexp_extract_all("text", F.lit(SPLIT), F.lit(0)).alias("words"))
     name = f"word_blocks_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = cut.mapInArrow(_word_blocks, _BLOCKS).write.format("parquet").option("compression", "zstd").option("path", run_dir(spark, "word_blocks"))
+    stored = cut.mapInArrow(lambda batches: _word_blocks(batches, buckets), _BLOCKS).write.format("parquet").option("path", run_dir(spark, "word_blocks"))
     stored.bucketBy(buckets, "block").saveAsTable(name)
     blocks = spark.table(name)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge = _merger(ranks).encode_ordinary
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            coded = batch.column(2).dictionary_encode()
-            ids = pa.array([np.array(merge(word), dtype="<u4").tobytes() for word in coded.dictionary.to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(coded.indices)], names=["block", "place", "ids"])
-
-    # sorted by word, so that the copies of a word from all blocks are met together
-    listed = blocks.filter("word is not null").select("block", "place", "word").repartition("word").sortWithinPartitions("word")
-    word_ids = listed.mapInArrow(encode_words, "block long, place int, ids binary")
+            lengths, ids = [], []
+            for sizes, data in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                data, at, found = zstandard.decompress(data), 0, []
+                for size in _unpack(sizes).tolist():
+                    word = data[at : at + size]
+                    at += size
+                    if (own := known.get(word)) is None:
+                        if len(known) >= REMEMBERED:
+                            known.clear()
+                        own = known[word] = np.array(merge(word.decode()), dtype="<u4").tobytes()
+                    found.append(own)
+                lengths.append(_pack(np.array([len(x) for x in found])))
+                ids.append(_pack(np.frombuffer(b"".join(found), dtype="<u4")))
+            columns = [batch.column(0), batch.column(1), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "places", "lengths", "ids"])
+
+    # all copies of a word, from whichever block, lie in the same part
+    listed = blocks.filter("part is not null").repartition("part").select("block", "places", "lengths", "words")
+    word_ids = listed.mapInArrow(encode_words, "block long, places binary, lengths binary, ids binary")
 
     def assemble(words: pa.Table, texts: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("place").to_numpy())
-        ids = words.column("ids").combine_chunks()
-        ids = (ids if isinstance(ids, pa.Array) else pa.concat_arrays(ids.chunks)).cast(pa.large_binary()).take(pa.array(order))
+        joined = lambda name: np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words.column(name).to_pylist())])
+        ends = np.concatenate([[0], np.cumsum(joined("lengths"), dtype=np.int64)])
+        data = pa.py_buffer(joined("ids").astype("<u4").tobytes())
+        ids = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data]).take(pa.array(np.argsort(joined("places"))))
         parts = []
         for doc_ids, counts, places in zip(*(texts.column(c).to_pylist() for c in ("doc_ids", "counts", "places"))):
             ordered = ids.take(pa.array(_unpack(places)))
             ends = np.frombuffer(ordered.buffers()[1], dtype=np.int64)[: len(ordered) + 1] if len(ordered) else np.zeros(1, dtype=np.int64)
             offsets = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-            joined = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), ordered.buffers()[2] if len(ordered) else pa.py_buffer(b"")])
-            parts.append(pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(np.diff(offsets) // 4), "ids": joined.cast(pa.binary())}))
+            whole = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), ordered.buffers()[2] if len(ordered) else pa.py_buffer(b"")])
+            parts.append(pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(np.diff(offsets) // 4), "ids": whole.cast(pa.binary())}))
         return pa.concat_tables(parts) if parts else pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
 
-    texts = blocks.filter("places is not null").select("block", "doc_ids", "counts", "places")
+    texts = blocks.filter("part is null").select("block", "doc_ids", "counts", "places")
     return word_ids.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 
 
