@@ -44,7 +44,7 @@ def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text`` of every document: its token ids and the text that they decode to."""
     ranks = byte_bpe.read_ranks()
     found = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return found.select("doc_id", "n_tokens", "ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+    return found.select("doc_id", "n_tokens", "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [

@@ -7,9 +7,10 @@ enough. One hash function orders all shingles, and a sketch keeps the smallest h
 * Inverted lists of the retained hashes bring together documents that share some of their
   smallest ones; linked documents miss each other there with odds of about one in a million.
 * A list too long to compare all its documents is split by the next hashes they share. Where
-  that does not help, thousands of documents are alike. There, shingles that no other of them
-  has rule out most pairs, and one central document links the others, so that only documents
-  still apart are compared with each other.
+  that does not help, many documents are alike; there, shingles that no other of them has rule
+  out most pairs.
+* In each list one central document is compared with the others first. Only documents that are
+  still in different components are then compared with each other.
 * The union of two sketches estimates the similarity and drops most other pairs; the rest are
   confirmed on the full sets.
 """
@@ -137,42 +138,47 @@ def _own_shingles(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return once.filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
 
 
-def linked_pairs(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
-    """Enough confirmed pairs among ``sketches``, one row per class of equal sets, to give its components."""
+def _listed(sketches: DataFrame) -> DataFrame:
+    """``key, id, n, length``: each document in the lists of its smallest hashes, long lists split by the next ones."""
     entry = F.posexplode(F.slice("sketch", 1, LISTED)).alias("place", "key")
-    lists = sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.slice("sketch", 1, LISTED + NEXT).alias("low"), entry)
-    lists = _frequent(lists)
-    alike = _similar_sizes(F.col("x.n"), F.col("y.n"), percent)
-    slim = ("key", "id", "n")
-    pairs = _pairs(lists.filter(F.col("length") <= SHORT_LIST).select(*slim), alike)
-
+    lists = _frequent(sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.slice("sketch", 1, LISTED + NEXT).alias("low"), entry))
     following = F.explode(F.slice("low", F.col("place") + 2, F.lit(NEXT))).alias("following")
     split = lists.filter(F.col("length") > SHORT_LIST).select("id", "n", "key", following)
     split = _frequent(split.select("id", "n", F.xxhash64("key", "following").alias("key")))
-    pairs = pairs.union(_pairs(split.filter(F.col("length") <= SHORT_LIST).select(*slim), alike)).distinct()
-    links = confirmed(estimated(pairs, sketches, percent), documents, size, percent)
-
-    dense = split.filter(F.col("length") > SHORT_LIST).select(*slim)
-    if dense.isEmpty():
-        return links
-    own = _own_shingles(documents, saved(dense.select("id").distinct(), "dense_documents"), size)
-    dense = dense.join(saved(own, "own_shingles"), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    # whatever it is compared with, a document shares none of its own shingles
-    dense = saved(dense.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "dense_lists")
-
-    def possible(x: str, y: str) -> Column:
-        rest = [F.col(f"{s}.n") - F.col(f"{s}.own") for s in (x, y)]
-        return 100 * F.least(*rest) >= percent * (F.greatest(*rest) + F.col(f"{x}.own") + F.col(f"{y}.own"))
-
-    centre = dense.groupBy("key").agg(F.min(F.struct("own", "id", "n")).alias("x"))
-    star = dense.select("key", F.struct("own", "id", "n").alias("y")).join(saved(centre, "centres"), "key")
-    star = star.filter((F.col("x.id") != F.col("y.id")) & possible("x", "y"))
+    whole = lists.filter(F.col("length") <= SHORT_LIST)
+    return whole.select("key", "id", "n", "length").union(split.select("key", "id", "n", "length"))
+
+
+def linked_pairs(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """Enough confirmed pairs among ``sketches``, one row per class of equal sets, to give its components."""
+    lists = _listed(sketches)
+    dense = lists.filter(F.col("length") > SHORT_LIST)
+    # in lists that stay long: the keys of each document, and the shingles that no other of them has
+    keys = dense.groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    keys = saved(keys, "dense_documents")
+    known = keys.join(_own_shingles(documents, keys.select("id"), size), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    lists = saved(lists.join(saved(known, "own_shingles"), "id", "left"), "described_lists")
+
+    rest = [F.col(f"{x}.n") - F.col(f"{x}.own") for x in "xy"]
+    apart = 100 * F.least(*rest) >= percent * (F.greatest(*rest) + F.col("x.own") + F.col("y.own"))
+    possible = _similar_sizes(F.col("x.n"), F.col("y.n"), percent) & F.coalesce(apart, F.lit(True))
+
+    # one central document links most of a list
+    centre = lists.groupBy("key").agg(F.min(F.struct(F.coalesce("own", F.lit(0)).alias("rank"), "id", "n", "own")).alias("x"))
+    star = lists.select("key", F.struct("id", "n", "own").alias("y")).join(saved(centre, "centres"), "key")
+    star = star.filter((F.col("x.id") != F.col("y.id")) & possible)
     star = star.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    links = links.union(confirmed(estimated(star, sketches, percent), documents, size, percent))
-    groups = connected_components(links)
-    grouped = dense.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = _pairs(saved(grouped, "dense_components"), (F.col("x.component") != F.col("y.component")) & possible("x", "y"))
-    return links.union(confirmed(estimated(apart, sketches, percent), documents, size, percent))
+    links = confirmed(estimated(star, sketches, percent), documents, size, percent)
+
+    # then only documents that are still apart are compared, in the first long list that both are in
+    grouped = lists.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    grouped = saved(grouped.join(saved(mixed, "mixed_lists"), "key"), "grouped_lists")
+    once = F.coalesce(F.col("key") == F.array_min(F.array_intersect("x.keys", "y.keys")), F.lit(True))
+    still = (F.col("x.component") != F.col("y.component")) & possible
+    others = _pairs(grouped.filter(F.col("length") > SHORT_LIST), still & once)
+    others = others.union(_pairs(grouped.filter(F.col("length") <= SHORT_LIST).drop("keys"), still)).distinct()
+    return links.union(confirmed(estimated(others, sketches, percent), documents, size, percent))
 
 
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
