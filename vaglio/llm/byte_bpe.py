@@ -24,14 +24,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaglio.llm.common import table
+from vaglio.llm.common import small_batches, table
 from vaglio.session import run_dir
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary splits texts before it merges bytes; (?U) makes \s any Unicode white space.
 SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Documents in a block, at most.
-BLOCK_ROWS = 4_000
+#: A block ends at so many documents, or with the batch that brings it to so many bytes of words.
+BLOCK_ROWS, BLOCK_BYTES = 4_000, 48 << 20
 
 #: Encoded words that a task remembers, at most.
 REMEMBERED = 400_000
@@ -79,7 +79,18 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
     """From doc_id and an array of words per document: the word list of each block in parts, then its documents."""
     names = [x.split()[0] for x in _BLOCKS.split(", ")]
     kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-    for whole in batches:
+
+    def gathered() -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(x.num_rows for x in waiting) >= BLOCK_ROWS or sum(x.nbytes for x in waiting) >= BLOCK_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting.clear()
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    for whole in gathered():
         for first in range(0, whole.num_rows, BLOCK_ROWS):
             batch = whole.slice(first, BLOCK_ROWS)
             block = uuid.uuid4().int >> 65
@@ -109,6 +120,7 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     Whole texts are encoded, without special tokens: a string that looks like one is plain text.
     Null counts as empty. Repeated rows give repeated results, other columns are ignored.
     """
+    small_batches(documents.sparkSession)
     spark = documents.sparkSession
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     cut = own.select("doc_id", F.regexp_extract_all("text", F.lit(SPLIT), F.lit(0)).alias("words"))

@@ -41,6 +41,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), "")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand rows at a time in this session, so that long ones fit in an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def sampled(df: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of their key: the same rows on every run."""
     return df.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), key).limit(size)
@@ -54,6 +59,7 @@ def with_results(
     ``compute`` gets Arrow arrays of the text and of ``inputs``, a batch at a time. The columns
     travel under names of their own, so any name may be kept.
     """
+    small_batches(documents.sparkSession)
     others = [c for c in keep if c != "text"]
     own = documents.select(F.col("text").alias("text"), *(x.alias(f"in{k}") for k, x in enumerate(inputs)), *(F.col(c).alias(f"own{k}") for k, c in enumerate(others)))
     passed = 1 + len(inputs)

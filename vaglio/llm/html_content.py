@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaglio.llm.common import table
+from vaglio.llm.common import small_batches, table
 
 _TAG = re.compile(
     r"<(?:!--(?:>|->|.*?(?:--!?>|\Z))|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*+)>)", re.S
@@ -183,6 +183,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
             texts = pa.array([main_text(page.as_py()) for page in batch.column(2)], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["page_id", "url", "text"])
 
+    small_batches(pages.sparkSession)
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html_column).alias("html"))
     kind = dict(own.dtypes)
     out = own.mapInArrow(extract, f"page_id {kind['page_id']}, url string, text string")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaglio.llm.common import saved, table
+from vaglio.llm.common import saved, small_batches, table
 from vaglio.llm.components import connected_components
 from vaglio.llm.word_hashes import shingles, words_of_texts
 
@@ -189,6 +189,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     doc_id, and that document is kept. A text of fewer words is one shingle; a null text, or one
     without words, has none and stays on its own. Rows that repeat a doc_id count as one document.
     """
+    small_batches(documents.sparkSession)
     sketches = saved(sketch_documents(documents, size), "sketches")
     same = ["n_shingles", "total", "parity"]
     repeated = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).filter("n > 1").drop("n")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaglio.llm.byte_bpe import ranks_of, read_ranks
-from vaglio.llm.common import saved, table
+from vaglio.llm.common import saved, small_batches, table
 from vaglio.llm.word_hashes import mix
 from vaglio.session import run_dir
 
@@ -82,6 +82,7 @@ def write_shards(documents: DataFrame, folder: str, ranks: bytes, key: int = 1)
     that share an id follow each other. A task that runs again writes files of its own, and the
     index names only those of tasks that succeeded.
     """
+    small_batches(documents.sparkSession)
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     span = own.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("rows")).first()
     least, size = span["least"] or 0, (span["most"] or 0) - (span["least"] or 0) + 1

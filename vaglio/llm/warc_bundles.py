@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaglio.llm.common import saved, table
+from vaglio.llm.common import saved, small_batches, table
 from vaglio.session import run_dir
 
 #: Payloads below this size are always stored in full.
@@ -160,6 +160,7 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
             out.write(seek_table(frames))
             out.close()
 
+    small_batches(pages.sparkSession)
     return saved(with_first_pages(pages).mapInArrow(write, INDEX), "warc_index")
 
 
