@@ -84,9 +84,9 @@ def test_many_rules_in_one_pass_and_the_counts(spark, people):
     assert sorted(r[0] for r in quality.invalid_columns(found_).collect()) == ["birth", "gender", "lon"]
 
 
-def test_rules_on_absent_columns_are_skipped_and_listed(spark, people):
+def test_applicable_rules_leave_absent_columns_out_and_coverage_lists_them(spark, people):
     rules = [InSet("gender", ("M", "F")), NumericRange("lonn", 0, 1)]
-    assert {r["column_name"] for r in quality.violations(people, rules, "row_id").collect()} == {"gender"}
+    assert {r["column_name"] for r in quality.violations(people, quality.applicable(people, rules), "row_id").collect()} == {"gender"}
     coverage = {(r["column_name"], r["status"], r["position"])
                 for r in quality.rule_coverage(spark, people.columns, rules, exclude=["row_id"]).collect()}
     assert coverage == {("lon", "not_validated", 1), ("birth", "not_validated", 2), ("start", "not_validated", 3),

@@ -22,16 +22,22 @@ from vaglio.functions.sql import ident, in_list, string
 # fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Number text without an exponent whose fraction has a digit other than 0, and
+# number text with a negative exponent and any digit other than 0.
+FRACTION_PATTERN = r"^[^eE]*\.[0-9]*[1-9][0-9]*$"
+TINY_PATTERN = r"^[^eE]*[1-9][^eE]*[eE]-"
+
 # An ISO calendar date, four digits, two digits and two digits.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # One quoted string of a list literal, in single or double quotes, with
-# backslash escapes.
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+# backslash escapes. Possessive quantifiers keep the matcher from nesting once
+# per character or item, so lists of any length fit its stack.
+_QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
 
 # A flat list literal of quoted strings: brackets, items separated by commas
 # with any spacing, an optional trailing comma.
-LIST_PATTERN = rf"^[ \t]*\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*\s*,?)?\s*\]\s*$"
+LIST_PATTERN = rf"^[ \t]*\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*+\s*,?)?\s*\]\s*$"
 
 # Flag text accepted as true and as false.
 TRUE_TOKENS = ("True", "true", "1")
@@ -81,7 +87,10 @@ def whole_to_long_sql(number: str, text_name: str, fail_on_fraction: bool = True
     A non-zero fraction stops the job with an error naming the text, or gives
     NULL when ``fail_on_fraction`` is false; a value beyond 64 bits gives NULL.
     """
-    whole = f"WHEN {number} = floor({number}) THEN try_cast({number} AS BIGINT)"
+    c = ident(text_name)
+    # digits beyond the decimal's scale are rounded off, so the text itself decides
+    fraction = f"({c} RLIKE {string(FRACTION_PATTERN)} OR ({number} = 0 AND {c} RLIKE {string(TINY_PATTERN)}))"
+    whole = f"WHEN {number} = floor({number}) AND NOT {fraction} THEN try_cast({number} AS BIGINT)"
     if not fail_on_fraction:
         return f"CASE {whole} END"
     error = f"CAST(raise_error(concat('not a whole number: ', {ident(text_name)})) AS BIGINT)"
@@ -145,7 +154,7 @@ def list_sql(name: str) -> str:
     """
     c = ident(name)
     trimmed = f"regexp_replace({c}, {string(r',\s*\]\s*$')}, ']')"
-    parsed = f"coalesce(from_json({trimmed}, 'array<string>'), {EMPTY_LIST_SQL})"
+    parsed = f"coalesce(from_json({trimmed}, 'array<string>', map('allowUnquotedControlChars', 'true')), {EMPTY_LIST_SQL})"
     return f"CASE WHEN {c} RLIKE {string(LIST_PATTERN)} THEN {parsed} ELSE {EMPTY_LIST_SQL} END"
 
 

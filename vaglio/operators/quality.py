@@ -54,7 +54,7 @@ class InSet:
 
     def sql(self, df: DataFrame) -> str:
         if self.column not in df.columns:
-            raise ValueError(f"the column {self.column} doesn't exist in the dataframe")
+            raise ValueError(f"a rule checks {self.column!r}, which is not among the columns {df.columns}")
         c = ident(self.column)
         shown = _value_text_sql(df, self.column)
         opening, closing = string("value '"), string("' not in allowed set")
@@ -135,9 +135,13 @@ def applicable(df: DataFrame, rules: Iterable[Rule]) -> list[Rule]:
 def violations(df: DataFrame, rules: Iterable[Rule], row_id: str) -> DataFrame:
     """Every failing row and column: ``row_id, column_name, reason``.
 
-    Rules whose column is absent are skipped (see :func:`rule_coverage`).
+    A rule that names an absent column is an error; a report leaves such
+    rules out beforehand (see :func:`applicable` and :func:`rule_coverage`).
     """
-    active = applicable(df, rules)
+    active = list(rules)
+    for rule in active:
+        if rule.column not in df.columns:
+            raise ValueError(f"a rule checks {rule.column!r}, which is not among the columns {df.columns}")
     if not active:
         spark = df.sparkSession
         row_type = df.schema[row_id].dataType.simpleString()
@@ -196,7 +200,9 @@ def rule_coverage(
 
 @dataclass(frozen=True)
 class QualityReport:
-    """A data quality report over ``table``; every part is a lazy DataFrame or a schema-level list.
+    """A data quality report over ``table``; its parts are DataFrames and schema-level lists.
+
+    Reading ``duplicate_rows`` runs a Spark job; the other parts are lazy.
 
     ``row_id`` identifies rows and is left out of every count. Only the rules
     whose column exists are kept; ``ignore_for_duplicates`` only changes which

@@ -63,14 +63,14 @@ def artist_birth_years(artists: DataFrame) -> DataFrame:
     return artists.select(col("id_author"), fx.birth_year(col("birth_date")).alias("birth_year"))
 
 
-def with_birth_year_of_artist(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Left-join each track to its artists' ``birth_year`` (NULL keys match NULL keys)."""
-    return joins.lookup_join(tracks, artist_birth_years(artists), "id_artist", "id_author", ["birth_year"])
+def with_birth_year_of_artist(tracks: DataFrame, artists: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Left-join each track to its artists' ``birth_year``; with ``null_safe``, NULL keys match NULL keys."""
+    return joins.lookup_join(tracks, artist_birth_years(artists), "id_artist", "id_author", ["birth_year"], null_safe=null_safe)
 
 
-def with_artist_age_at_release(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+def with_artist_age_at_release(tracks: DataFrame, artists: DataFrame, null_safe: bool = True) -> DataFrame:
     """Add ``year - birth_year`` of the joined artist; the helper column is dropped."""
-    joined = with_birth_year_of_artist(tracks, artists)
+    joined = with_birth_year_of_artist(tracks, artists, null_safe)
     return drop_columns_if_exists(
         joined.withColumn("artist_age_at_release", col("year") - col("birth_year")), ["birth_year", "id_author"]
     )
@@ -90,7 +90,7 @@ def add_track_features(tracks: DataFrame, artists: DataFrame, as_of: dt.date | N
     """The cleaned tracks with the seven features appended, in feature order.
 
     One row per track and matching artist row: a key held by two artist
-    records gives two rows, a track without a match one row.
+    records gives two rows, a track without a match or without a key one row.
 
     The two joins on skewed keys (the popularity ranks on artist name and
     popularity, the birth years on artist key) run on narrow key rows only;
@@ -102,7 +102,7 @@ def add_track_features(tracks: DataFrame, artists: DataFrame, as_of: dt.date | N
     per_track = with_aggressiveness(with_swear_ratio(tracks))
     keys = tracks.select(col(ROW_ID).alias(ROW_ID), col("name_artist"), col("popularity"), col("id_artist"), col("year"))
     ranked = with_relative_popularity(keys)
-    keyed = with_artist_age_at_release(ranked, artists).select(
+    keyed = with_artist_age_at_release(ranked, artists, null_safe=False).select(
         col(ROW_ID).alias("_row"), "relative_popularity", "artist_age_at_release"
     )
     joined = per_track.join(keyed, per_track[ROW_ID] == keyed["_row"], "inner").drop("_row")

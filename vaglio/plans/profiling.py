@@ -229,11 +229,11 @@ def sparse_artists(spark: SparkSession, source_dir: str, report_dir: str | None
 
 
 def duplicate_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw track records equal to an earlier record in every column."""
-    return duplicates.duplicate_rows(raw_tracks(spark, source_dir), ROW_ID)
+    """Raw track records equal to an earlier record in every column; missing-value tokens count as the text they are."""
+    return duplicates.duplicate_rows(read_table(spark, source_dir, "tracks"), ROW_ID)
 
 
 def duplicate_tracks_ignoring_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw track records equal to an earlier record except for the two word lists."""
-    return duplicates.duplicate_rows(raw_tracks(spark, source_dir), ROW_ID, TRACK_DUPLICATE_IGNORE)
+    return duplicates.duplicate_rows(read_table(spark, source_dir, "tracks"), ROW_ID, TRACK_DUPLICATE_IGNORE)
 

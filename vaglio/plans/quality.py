@@ -33,8 +33,9 @@ def artist_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def save_quality_report(report: QualityReport, folder: str, coverage: DataFrame | None = None) -> None:
-    """Write the summary (missing counts, duplicate count, unvalidated columns, violation counts)."""
+    """Write the summary (missing counts, duplicate count, unvalidated columns, violation counts) and the repeated rows."""
     save_report(report.summary(), folder, "quality_summary")
+    save_report(report.duplicate_rows, folder, "duplicate_rows")
     if coverage is not None:
         save_report(coverage, folder, "rule_coverage")
 

@@ -1,5 +1,4 @@
 -- Raw track records equal to an earlier record in every column.
--- uses: raw_tracks
-, packed AS (SELECT r.row_id, p AS k FROM raw_tracks AS r, LATERAL (SELECT COLUMNS(* EXCLUDE (row_id)) FROM (SELECT r.*)) AS p),
+WITH packed AS (SELECT r.row_id, p AS k FROM tracks AS r, LATERAL (SELECT COLUMNS(* EXCLUDE (row_id)) FROM (SELECT r.*)) AS p),
 keyed AS (SELECT row_id, min(row_id) OVER (PARTITION BY k) AS first_row_id FROM packed)
 SELECT row_id, first_row_id FROM keyed WHERE row_id <> first_row_id
