@@ -138,20 +138,24 @@ def _own_shingles(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return once.filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
 
 
-def _listed(sketches: DataFrame) -> DataFrame:
-    """``key, id, n, length``: each document in the lists of its smallest hashes, long lists split by the next ones."""
-    entry = F.posexplode(F.slice("sketch", 1, LISTED)).alias("place", "key")
-    lists = _frequent(sketches.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.slice("sketch", 1, LISTED + NEXT).alias("low"), entry))
+def _listed(heads: DataFrame) -> DataFrame:
+    """``key, id, n, length``: each document in the lists of its smallest hashes, long lists split by the next ones.
+
+    ``heads`` has ``id, n, low``, the size of each set and its smallest hashes. The hashes that
+    split a list are fetched only for the documents in long lists.
+    """
+    entry = F.posexplode(F.slice("low", 1, LISTED)).alias("place", "key")
+    lists = _frequent(heads.select("id", "n", entry))
     following = F.explode(F.slice("low", F.col("place") + 2, F.lit(NEXT))).alias("following")
-    split = lists.filter(F.col("length") > SHORT_LIST).select("id", "n", "key", following)
+    split = lists.filter(F.col("length") > SHORT_LIST).join(heads.select("id", "low"), "id").select("id", "n", "key", following)
     split = _frequent(split.select("id", "n", F.xxhash64("key", "following").alias("key")))
     whole = lists.filter(F.col("length") <= SHORT_LIST)
     return whole.select("key", "id", "n", "length").union(split.select("key", "id", "n", "length"))
 
 
-def linked_pairs(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
-    """Enough confirmed pairs among ``sketches``, one row per class of equal sets, to give its components."""
-    lists = _listed(sketches)
+def linked_pairs(documents: DataFrame, sketches: DataFrame, heads: DataFrame, size: int, percent: int) -> DataFrame:
+    """Enough confirmed pairs among the documents of ``heads``, one per class of equal sets, to give its components."""
+    lists = _listed(heads)
     dense = lists.filter(F.col("length") > SHORT_LIST)
     # in lists that stay long: the keys of each document, and the shingles that no other of them has
     keys = dense.groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
@@ -196,8 +200,9 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     classed = sketches.select("doc_id", *same).join(saved(repeated, "classes"), same, "left")
     classed = saved(classed.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "class_members")
     copies = classed.filter("class_id <> doc_id").select("doc_id")
-    alone = sketches.filter("n_shingles > 0").join(copies, "doc_id", "left_anti")
-    groups = connected_components(linked_pairs(documents, alone, size, percent))
+    heads = sketches.filter("n_shingles > 0").select("doc_id", F.col("n_shingles").alias("n"), F.slice("sketch", 1, LISTED + NEXT).alias("low"))
+    heads = saved(heads.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "id"), "heads")
+    groups = connected_components(linked_pairs(documents, sketches, heads, size, percent))
     found = classed.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
