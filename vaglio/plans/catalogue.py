@@ -71,21 +71,22 @@ def _parsed(name: str) -> str:
     return f"_number_{name}"
 
 
-def cast_sql(name: str, kind: str, parsed: str | None = None) -> str:
+def cast_sql(name: str, kind: str, parsed: str | None = None, strict: bool = True) -> str:
     """SQL text casting one raw text column to its catalogue type.
 
     For integer and double columns, ``parsed`` may name a column that
     already holds :func:`~vaglio.functions.casts.number_text_sql` or
-    :func:`~vaglio.functions.casts.double_text_sql` of the text.
+    :func:`~vaglio.functions.casts.double_text_sql` of the text. Without
+    ``strict``, text that would stop the job gives NULL.
     """
     if kind == "date":
         return casts.date_sql(name)
     if kind == "long":
-        return casts.whole_to_long_sql(ident(parsed), name) if parsed else casts.long_sql(name)
+        return casts.whole_to_long_sql(ident(parsed), name, strict) if parsed else casts.long_sql(name, strict)
     if kind == "double":
         return casts.double_sql(name, ident(parsed) if parsed else None)
     if kind == "boolean":
-        return casts.boolean_sql(name)
+        return casts.boolean_sql(name, strict)
     if kind == "list":
         return casts.list_sql(name)
     return casts.text_sql(name)
@@ -98,13 +99,17 @@ def cast_column(name: str, kind: str) -> Column:
     return F.expr(cast_sql(name, kind)).alias(name)
 
 
-def cast_table(raw: DataFrame, types: tuple[tuple[str, str], ...]) -> DataFrame:
+def cast_table(
+    raw: DataFrame, types: tuple[tuple[str, str], ...], strict: bool = True, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """``row_id`` and every typed column of ``types``, cast in two projections.
 
     The first parses integer text into decimals and decimal text into
     doubles once; the second turns them into integers and finite doubles and
     casts everything else, so every downstream expression
     stays small. Categorical columns are tagged in the schema metadata.
+    The columns ``keep`` pass unchanged; without ``strict``, text that would
+    stop the job gives NULL.
     """
     first_pass = {"long": casts.number_text_sql, "double": casts.double_text_sql}
     parsed = [f"{first_pass[k](n)} AS {ident(_parsed(n))}" for n, k in types if k in first_pass]
@@ -112,7 +117,8 @@ def cast_table(raw: DataFrame, types: tuple[tuple[str, str], ...]) -> DataFrame:
         raw = raw.selectExpr("*", *parsed)
     typed = raw.selectExpr(
         ident(ROW_ID),
-        *[f"{cast_sql(n, k, _parsed(n) if k in first_pass else None)} AS {ident(n)}" for n, k in types],
+        *map(ident, keep),
+        *[f"{cast_sql(n, k, _parsed(n) if k in first_pass else None, strict)} AS {ident(n)}" for n, k in types],
     )
     for n, k in types:
         if k == "category":

@@ -16,8 +16,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ AUDIO_FEATURES = ("bpm", "centroid", "rolloff", "flux", "flatness", "spectral_co
 CONTEXT_FEATURES = ("aggressiveness", "duration_ms", "song_age", "artist_age_at_release", "has_collaboration", "explicit_flag")
 
 CLUSTER_FEATURES = LYRIC_FEATURES + AUDIO_FEATURES
+# Measures that describe a cluster, and that the choice of a number of clusters is based on.
+PROFILE_MEASURES = ("tokens_per_sent", "char_per_tok", "lexical_density", "avg_token_per_clause") + AUDIO_FEATURES
 POPULARITY_FEATURES = LYRIC_FEATURES + AUDIO_FEATURES + CONTEXT_FEATURES
 
 # Rows held out when the popularity model is evaluated: one bucket of this many, chosen by a hash of the row id.
@@ -126,12 +130,70 @@ def fit_regressor(
         train.unpersist()
 
 
+def cluster_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``row_id`` and the measures that clusters are built from, for every track row (NULL where unknown)."""
+    tracks = with_swear_ratio(cleaned_tracks(spark, source_dir))
+    return tracks.select(col(ROW_ID), *[col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
+
+
 def track_clusters(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
     """Every track row with its cluster of lyric and audio features: ``row_id, cluster``."""
-    table = model_table(spark, source_dir)
+    table = cluster_table(spark, source_dir)
     return assign_clusters(table, fit_clusters(table, CLUSTER_FEATURES, k))
 
 
+def track_cluster_profile(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
+    """Size and mean measures of each cluster of :func:`track_clusters`, in the measures' own units.
+
+    Gaps that were filled for the clustering do not count towards a mean.
+    """
+    table = cluster_table(spark, source_dir)
+    placed = fit_clusters(table, CLUSTER_FEATURES, k).transform(table)
+    means = [F.avg(col(c)).alias(c) for c in PROFILE_MEASURES]
+    return placed.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("n_tracks"), *means)
+
+
+def _standardized(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One vector ``features`` per row: z-scores by the population deviation, 0 for gaps and constant columns."""
+    moments = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd")).alias(c) for c in columns]).first()
+    scores = [
+        F.coalesce((F.col(c) - moments[c]["mean"]) / moments[c]["sd"], F.lit(0.0)).alias(c) if moments[c]["sd"] else F.lit(0.0).alias(c)
+        for c in columns
+    ]
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df.select(*scores)).select("features")
+
+
+def _squared_error(placed: DataFrame, centres: list) -> float:
+    """Sum of squared distances to the centres, from the sums of each cluster."""
+    found = placed.groupBy("prediction").agg(Summarizer.metrics("count", "sum", "normL2").summary(F.col("features")).alias("s"))
+    total = 0.0
+    for row in found.collect():  # one row per cluster
+        centre, s = centres[row["prediction"]], row["s"]
+        total += float((s["normL2"].toArray() ** 2 - 2 * centre * s["sum"].toArray() + s["count"] * centre**2).sum())
+    return total
+
+
+def cluster_counts(spark: SparkSession, source_dir: str, counts: Sequence[int] = range(2, 11), starts: int = 2) -> DataFrame:
+    """How tight and how well separated track clusters are for each number of them: ``k, sse, silhouette``.
+
+    Each number is tried from several starts and the tightest result counts.
+    """
+    measures = cleaned_tracks(spark, source_dir).select(*[col(c) for c in PROFILE_MEASURES])
+    table = _standardized(measures, PROFILE_MEASURES).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    try:
+        for k in counts:
+            tried = [KMeans(k=k, seed=seed, maxIter=30).fit(table) for seed in range(starts)]
+            model = min(tried, key=lambda m: m.summary.trainingCost)
+            placed = model.transform(table)
+            single = len({tuple(c) for c in model.clusterCenters()}) < 2
+            silhouette = 0.0 if single else ClusteringEvaluator().evaluate(placed)
+            rows.append((k, _squared_error(placed, model.clusterCenters()), silhouette))
+    finally:
+        table.unpersist()
+    return spark.createDataFrame(rows, "k int, sse double, silhouette double")
+
+
 def labelled(table: DataFrame) -> DataFrame:
     """The rows with a usable popularity (0 to 100) and that popularity as the double ``_label``."""
     return table.where(F.col("popularity").between(0, 100)).withColumn("_label", F.col("popularity").cast("double"))

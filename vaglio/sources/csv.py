@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, StringType, StructField, StructType
 
+from vaglio.functions.sql import ident
 from vaglio.sources.tables import NA_TOKENS, null_na_tokens
 
 
@@ -72,6 +73,47 @@ def read_csv(
     return df
 
 
+# What the non-missing text of a column must look like for each type, narrowest type first.
+_TYPE_TESTS = {
+    "boolean": "{c} IN ('True', 'true', 'TRUE', 'False', 'false', 'FALSE')",
+    "bigint": "({c} RLIKE '^ *[+-]?[0-9]+ *$' AND try_cast({c} AS BIGINT) IS NOT NULL)",
+    "double": "{c} RLIKE '^ *[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)? *$'",
+}
+
+
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest type that every non-missing value of each text column fits, from one pass over all rows.
+
+    A column without any value is double; text that fits no narrower type is string.
+    """
+    tests = [
+        F.struct(*[F.expr(f"coalesce(bool_and({test.format(c=ident(n))}) FILTER (WHERE {ident(n)} IS NOT NULL), {kind == 'double'})").alias(kind) for kind, test in _TYPE_TESTS.items()]).alias(f"c{i}")
+        for i, n in enumerate(df.columns)
+    ]
+    fits = df.agg(*tests).first()
+    return {n: next((kind for kind in _TYPE_TESTS if fits[i][kind]), "string") for i, n in enumerate(df.columns)}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
+    """Read a CSV export of which only the header is known, with the types that all its values fit.
+
+    Missing-value tokens become NULL and do not affect a type; no other value is lost.
+    """
+    header = spark.read.options(header=True, sep=sep, quote='"', escape='"', multiLine=True).csv(path).columns
+    text = read_csv(spark, path, StructType([StructField(n, StringType(), True) for n in header]), sep=sep)
+    types = infer_types(text)
+    return text.select(*[F.expr(f"CAST({ident(n)} AS {types[n]})").alias(n) for n in header])
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """``position, column_name, data_type, non_null`` of every column, positions from 1."""
+    cells = [
+        F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name"), F.lit(kind).alias("data_type"), F.count(F.col(ident(n))).alias("non_null"))
+        for i, (n, kind) in enumerate(df.dtypes, 1)
+    ]
+    return df.agg(F.array(*cells).alias("found")).select(F.inline("found"))
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Turn the columns of ``df`` into text the CSV writer can store and read back.
 
