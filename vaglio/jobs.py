@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaglio.plans import analysis, cleaning, features, models, profiling, quality
+from vaglio.plans import analysis, cleaning, deliveries, features, models, network, profiling, quality
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -44,7 +44,7 @@ JOBS: dict[str, Job] = {
     "top_categories": profiling.top_provinces,
     "head_rows": profiling.first_artists,
     "sample_rows": profiling.track_sample,
-    "sort_report": profiling.track_types_by_name,
+    "sort_report": profiling.track_columns_by_gaps,
     "category_label": profiling.category_labels,
     "map_with_fallback": profiling.province_abbreviations,
     "category_distributions": profiling.category_distributions,
@@ -97,4 +97,12 @@ JOBS: dict[str, Job] = {
     # learning
     "track_clustering": models.track_clusters,
     "popularity_prediction": models.popularity_predictions,
+    "cluster_profile": models.track_cluster_profile,
+    "cluster_count_choice": models.cluster_counts,
+    "popularity_model_check": deliveries.popularity_model_check,
+    # deliveries and links
+    "merge_deliveries": deliveries.merge_deliveries,
+    "quality_by_delivery": deliveries.quality_by_delivery,
+    "artist_link_repair": network.artist_link_repair,
+    "collaboration_network": network.collaboration_network,
 }

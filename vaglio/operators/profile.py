@@ -60,37 +60,30 @@ def _value_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"inline(array({cells}))").where("_v IS NOT NULL")
 
 
-# Values longer than this many bytes are compared by their 16-byte MD5 digest.
-DIGEST_ABOVE_BYTES = 16
-
-
-def _compact_value_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """:func:`_value_pairs` with each value as bytes, long values replaced by their MD5 digest.
+def _digest_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """:func:`_value_pairs` with each value replaced by its 16-byte MD5 digest.
 
     Two different values share a digest with odds of about n^2 / 2^129 for n
     values (below 1e-14 for a trillion values), so counts stay exact in
-    practice, while long texts such as lyrics no longer travel through the
-    shuffle. A flag keeps a digest from ever equalling a short value.
+    practice, while long texts such as lyrics do not travel through the
+    shuffle.
     """
-    long_value = f"octet_length(_v) > {DIGEST_ABOVE_BYTES}"
-    return _value_pairs(df, names).selectExpr(
-        "_i", f"{long_value} AS _d", f"CASE WHEN {long_value} THEN unhex(md5(_v)) ELSE CAST(_v AS BINARY) END AS _b"
-    )
+    return _value_pairs(df, names).selectExpr("_i", "unhex(md5(_v)) AS _b")
 
 
 def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None, exclude: Iterable[str] = ()) -> DataFrame:
     """Exact number of distinct non-missing values per column, largest first.
 
     Columns: ``column_name, n_distinct, position``; ties are broken by column
-    name. The cells are unpivoted, long values are shortened to a digest (see
-    :func:`_compact_value_pairs`), and they are de-duplicated per column with
+    name. The cells are unpivoted, values are shortened to a digest (see
+    :func:`_digest_pairs`), and they are de-duplicated per column with
     a partial aggregate before the shuffle, so a very frequent value costs one row per
     task, and the per-column counts are merged map-side as well. The final
     ranking runs over one row per column.
     """
     names = _names(df, columns, exclude)
     spark = df.sparkSession
-    counted = _compact_value_pairs(df, names).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
+    counted = _digest_pairs(df, names).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
     all_columns = spark.range(len(names)).selectExpr("CAST(id AS INT) AS _i")
     result = all_columns.join(counted, "_i", "left").selectExpr(
         f"element_at({_name_array(names)}, _i + 1) AS column_name", "CAST(coalesce(_n, 0) AS BIGINT) AS n_distinct"
@@ -103,23 +96,23 @@ def approx_distinct_counts(
     df: DataFrame,
     columns: Iterable[str] | None = None,
     exclude: Iterable[str] = (),
-    rsd: float = 0.01,
+    lg_size: int = 14,
     exact_below: int = 100,
 ) -> DataFrame:
     """Estimated distinct non-missing values per column, exact for small counts.
 
-    The cells are unpivoted and each column gets one HyperLogLog++ sketch
-    (relative standard deviation ``rsd``), merged across tasks; no values are
-    shuffled, only one sketch per column and task. The estimates (one number
+    One aggregate keeps a HyperLogLog sketch of 2 to the power ``lg_size``
+    slots per column (14 gives a relative standard deviation below 0.01); no
+    values are shuffled, only one sketch per column and task. The estimates (one number
     per column) come back to the driver, and columns estimated below twice
     ``exact_below`` are then counted exactly, which is cheap because they have
     few values. Columns: ``column_name, n_distinct``.
     """
     names = _names(df, columns, exclude)
     spark = df.sparkSession
-    estimates = _value_pairs(df, names).groupBy("_i").agg(F.approx_count_distinct("_v", rsd).alias("_e")).collect()
-    found = {r["_i"]: int(r["_e"]) for r in estimates}
-    counts = {n: found.get(i, 0) for i, n in enumerate(names)}
+    sketches = [f"hll_sketch_estimate(hll_sketch_agg(CAST({ident(n)} AS STRING), {lg_size})) AS _e{i}" for i, n in enumerate(names)]
+    estimates = df.selectExpr(*sketches).first() if names else ()
+    counts = {n: int(e or 0) for n, e in zip(names, estimates)}
     small = [n for n in names if counts[n] < 2 * exact_below]
     estimated = spark.createDataFrame(
         [(n, counts[n]) for n in names if n not in small], "column_name string, n_distinct bigint"

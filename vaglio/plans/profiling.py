@@ -147,15 +147,11 @@ def text_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return tracks.select(col(ROW_ID).alias(ROW_ID), *[casts.to_text(n).alias(n) for n in names])
 
 
-def track_types_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cast track columns ordered by type name, then table position: ``rank, column_name, data_type, position``."""
-    fields = cast_tracks_of(spark, source_dir).schema.fields
-    types = spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(f for f in fields if f.name != ROW_ID)],
-        "position int, column_name string, data_type string",
-    )
-    ranked = profile.ranked_report(types, [F.asc("data_type"), F.asc("position")])
-    return ranked.select("rank", "column_name", "data_type", "position")
+def track_columns_by_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cast track columns ranked by missing values, most first, then name: ``rank, column_name, n_missing``."""
+    counts = profile.table_profile(cast_tracks_of(spark, source_dir), exclude=[ROW_ID])
+    counts = counts.select("column_name", (F.col("n_rows") - F.col("non_null")).alias("n_missing"))
+    return profile.ranked_report(counts, [F.desc("n_missing"), F.asc("column_name")]).select("rank", "column_name", "n_missing")
 
 
 def top_provinces(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:

@@ -1,49 +1,4 @@
--- The cast track columns ranked by type name, then table position.
-SELECT CAST(row_number() OVER (ORDER BY data_type, position) AS INT) AS rank, column_name, data_type, position
-FROM (VALUES
-    (1, 'id', 'string'),
-    (2, 'id_artist', 'string'),
-    (3, 'name_artist', 'string'),
-    (4, 'full_title', 'string'),
-    (5, 'title', 'string'),
-    (6, 'featured_artists', 'string'),
-    (7, 'primary_artist', 'string'),
-    (8, 'album', 'string'),
-    (9, 'album_name', 'string'),
-    (10, 'id_album', 'string'),
-    (11, 'album_image', 'string'),
-    (12, 'album_type', 'string'),
-    (13, 'album_release_date', 'date'),
-    (14, 'year', 'bigint'),
-    (15, 'month', 'bigint'),
-    (16, 'day', 'bigint'),
-    (17, 'disc_number', 'bigint'),
-    (18, 'track_number', 'bigint'),
-    (19, 'duration_ms', 'bigint'),
-    (20, 'explicit', 'boolean'),
-    (21, 'modified_popularity', 'boolean'),
-    (22, 'popularity', 'bigint'),
-    (23, 'stats_pageviews', 'bigint'),
-    (24, 'language', 'string'),
-    (25, 'lyrics', 'string'),
-    (26, 'n_sentences', 'bigint'),
-    (27, 'n_tokens', 'bigint'),
-    (28, 'tokens_per_sent', 'double'),
-    (29, 'char_per_tok', 'double'),
-    (30, 'lexical_density', 'double'),
-    (31, 'avg_token_per_clause', 'double'),
-    (32, 'swear_IT', 'bigint'),
-    (33, 'swear_EN', 'bigint'),
-    (34, 'swear_IT_words', 'array<string>'),
-    (35, 'swear_EN_words', 'array<string>'),
-    (36, 'bpm', 'double'),
-    (37, 'centroid', 'double'),
-    (38, 'rolloff', 'double'),
-    (39, 'flux', 'double'),
-    (40, 'rms', 'double'),
-    (41, 'zcr', 'double'),
-    (42, 'flatness', 'double'),
-    (43, 'spectral_complexity', 'double'),
-    (44, 'pitch', 'double'),
-    (45, 'loudness', 'double')
-) t(position, column_name, data_type)
+-- The cast track columns ranked by missing values, most first, then name.
+-- uses: cast_track_cells
+SELECT CAST(row_number() OVER (ORDER BY n_missing DESC, column_name) AS INT) AS rank, column_name, n_missing
+FROM (SELECT column_name, CAST(count(*) FILTER (WHERE is_missing) AS BIGINT) AS n_missing FROM cast_track_cells GROUP BY column_name)
