@@ -161,6 +161,16 @@ def test_main_text_leaves_side_matter_out():
     assert [html_content.main_text(x) for x in (None, "", "<p", "<nav>a</nav>", "plain")] == ["", "", "<p", "", "plain"]
 
 
+@pytest.mark.parametrize("wrapper", ['class="page has-sidebar"', 'class="content no-comments"', 'class="social"', 'id="search"'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_keeps_an_article_in_an_element_with_a_side_name(wrapper, tag):
+    long = "A paragraph of the article, which is long enough, says a few things, and then ends."
+    page = f"""<body><div class="cookie">We use cookies, as most do.</div><div {wrapper}><{tag}><h2 id="related-work">Related work</h2><p>{long}</p>
+    <h2 id="search">Search</h2><p id="comments">{long}</p><h3><span id="share">Share</span></h3><p>{long}<span class="ad">Buy.</span></p></{tag}></div>
+    <div id="comments"><p>Nice.</p></div></body>"""
+    assert html_content.main_text(page).split("\n") == ["Related work", long, "Search", long, "Share", long]
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     same = "<p>" + "x" * 200
     pages = [(3, "u", same), (1, None, same), (2, "v", None), (4, "w", "short"), (5, "w", "short"), (6, "é", "漢\r\n\r\n字")]

@@ -5,6 +5,7 @@ hold long, punctuated text in each of their nodes; menus, links and notices hold
 text length and the punctuation per node of each path are smoothed along the page and fused
 into one score, and the paths above the page's threshold mark where the article is. The whole
 element around them is kept, less the parts whose markup declares them to be something else.
+A class, id or role only declares that if the article is not found in the element itself.
 """
 
 from __future__ import annotations
@@ -36,33 +37,47 @@ INLINE = frozenset(
 )
 #: Elements that never belong to an article's text.
 APART = frozenset("head nav footer aside form button select svg canvas object audio video dialog menu".split())
-#: Names in class, id or role that declare an element to be something other than the article.
+#: Whole names in class, id or role that declare an element to be something other than the article.
 APART_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice notices alert gdpr sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments "
     "disqus replies respond share sharing social related recommended newsletter subscribe signup popup modal "
-    "complementary contentinfo search".split()
+    "complementary contentinfo search ad-banner ad-container ad-slot cookie-banner cookie-notice cookie-consent site-footer page-footer "
+    "main-menu main-navigation site-navigation share-buttons social-links social-share related-posts related-articles related-links "
+    "comment-list comments-area comments-section newsletter-signup search-form".split()
 )
+HEADER_NAMES = frozenset("header site-header page-header".split())
+#: Elements whose id is only a target for links, often made from their text.
+ANCHORS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd".split())
+#: A declared element holds the article if its best path scores more than so many times the best one elsewhere.
+OUTWEIGHS = 2
 #: A start tag of the first kind ends an open element of the second kinds.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = ("article", "main")
+#: A block of text with the numbers and the names of its open elements.
+Block = tuple[str, tuple[int, ...], tuple[str, ...]]
 
 
-def _apart(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in APART or tag == "header" and not inside_article:
-        return True
+def _declared(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ("html", "body", *CONTAINERS) or "=" not in attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
-        tokens = set(re.split(r"[^a-z0-9]+", "".join(values).lower()))
-        if tokens & APART_NAMES or "header" in tokens and not inside_article:
+        if name.lower() == "id" and tag in ANCHORS:
+            continue
+        names = set("".join(values).lower().replace("_", "-").split())
+        if names & APART_NAMES or names & HEADER_NAMES and not inside_article:
             return True
     return False
 
 
-def text_blocks(page: str) -> list[tuple[str, tuple[int, ...], tuple[str, ...]]]:
-    """Each block of text outside declared side matter, with the numbers and the names of its open elements."""
-    blocks: list[tuple[str, tuple[int, ...], tuple[str, ...]]] = []
+def text_blocks(page: str, apart: set[int] | None = None) -> tuple[list[Block], set[int]]:
+    """Each block of text, with the numbers and the names of its open elements, and the declared elements.
+
+    The elements numbered in ``apart`` are left out. Without it, all declared ones are read as
+    blocks of their own.
+    """
+    blocks: list[Block] = []
+    declared: set[int] = set()
     names: list[str] = []
     nodes: list[int] = []
     side = 0  # depth of the outermost element that is set apart, 0 for none
@@ -85,6 +100,8 @@ def text_blocks(page: str) -> list[tuple[str, tuple[int, ...], tuple[str, ...]]]
 
     def close(depth: int) -> None:
         nonlocal side
+        if apart is None and not declared.isdisjoint(nodes[depth:]):
+            end_block()
         del names[depth:], nodes[depth:]
         side = 0 if side > depth else side
 
@@ -120,14 +137,20 @@ def text_blocks(page: str) -> list[tuple[str, tuple[int, ...], tuple[str, ...]]]
         count += 1
         names.append(name)
         nodes.append(count)
-        if not side and _apart(name, tag[3], any(x in names for x in CONTAINERS)):
+        if side:
+            continue
+        inside_article = any(x in names for x in CONTAINERS)
+        if name in APART or name == "header" and not inside_article or apart and count in apart:
             side = len(names)
+        elif apart is None and _declared(name, tag[3], inside_article):
+            end_block()
+            declared.add(count)
     add(page[at:])
     end_block()
-    return blocks
+    return blocks, declared
 
 
-def path_scores(blocks: list[tuple[str, tuple[int, ...], tuple[str, ...]]]) -> np.ndarray:
+def path_scores(blocks: list[Block]) -> np.ndarray:
     """Text length and punctuation per node of each block's tag path, smoothed along the page and fused."""
     totals: dict[tuple[str, ...], list[float]] = {}
     for text, _, path in blocks:
@@ -141,9 +164,32 @@ def path_scores(blocks: list[tuple[str, tuple[int, ...], tuple[str, ...]]]) -> n
     return np.sqrt(smooth[:, 0] * (1 + smooth[:, 1]))
 
 
+def side_matter(blocks: list[Block], declared: set[int]) -> set[int]:
+    """The declared elements without those that hold the article.
+
+    An element holds it if the page has an article or main element only there, or if its paths
+    outweigh all others. Beside an article element, only what lies within it can be part of it.
+    """
+    apart = set(declared)
+    scores = path_scores([(text, nodes, tuple(f"{x} {n}" if n in declared else x for n, x in zip(nodes, path))) for text, nodes, path in blocks])
+    article = [next((n for n, x in zip(nodes, path) if x in CONTAINERS), 0) for _, nodes, path in blocks]
+    while True:
+        outer = [next((n for n in nodes if n in apart), 0) for _, nodes, _ in blocks]
+        rest = [k for k, n in enumerate(outer) if not n]
+        within = [k for k in rest if article[k]]
+        hidden = [k for k, n in enumerate(outer) if n and (not within or 0 < article[k] < n)]
+        only = [] if within else [k for k in hidden if article[k]]
+        best = max(only or hidden, key=lambda k: scores[k], default=None)
+        if best is None or not only and scores[best] <= OUTWEIGHS * max((scores[k] for k in within or rest), default=0):
+            return apart
+        apart.remove(outer[best])
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks of text in page order, one per line; empty if there is none."""
-    blocks = text_blocks(page) if page else []
+    blocks, declared = text_blocks(page) if page else ([], set())
+    if blocks and declared:
+        blocks, _ = text_blocks(page, side_matter(blocks, declared))
     if not blocks:
         return ""
     scores = path_scores(blocks)
