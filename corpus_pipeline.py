@@ -21,7 +21,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents whose language can be told; those without any letter go."""
+    """The documents in a language that the model has learned from the labelled ones; all others go."""
     found = language_id.predict_language(docs, language_id.train(docs), tuple(docs.columns))
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 

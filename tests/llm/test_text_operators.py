@@ -153,6 +153,18 @@ def test_models_learn_a_planted_difference(spark):
     assert rules and judged.filter("kept").isEmpty()
 
 
+def test_texts_in_no_learned_language_are_told_apart(spark):
+    pick = random.Random(5)
+    parts = {"en": "the and ing tion er whi ch ou", "de": "der und ein sch keit ung ich zu", "xx": "qo vyk jaz wuq xim pfy kuv zog"}
+    make = lambda lang: " ".join("".join(pick.choices(parts[lang].split(), k=pick.randint(1, 3))) for _ in range(pick.randint(5, 60)))
+    rows = [(k, make(lang), lang) for k, lang in enumerate(["en", "de"] * 150 + ["xx"] * 30)]
+    rows += [(k, "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=200)), "xx") for k in range(330, 360)]
+    rows += [(360, "Мой дядя самых честных правил", "xx"), (361, "人人生而自由在尊严和权利上一律平等", "xx")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict_language(frame, language_id.train(frame.filter("doc_id < 200")), ("doc_id", "lang")).filter("doc_id >= 200")
+    assert {(r.lang, r.lang_pred) for r in found.collect()} == {("en", "en"), ("de", "de"), ("xx", language_id.UNKNOWN)}
+
+
 def test_main_text_leaves_side_matter_out():
     page = """<html><head><title>T</title></head><body><header><h2>Site</h2></header><nav><a href=x>Menu, more.</a></nav>
     <article><h1>Title &amp; more</h1><p>First  part, with <b>bold</b> text.<p>Second&#33;<div class="ad">Buy.</div><script>var a="</p>";</script></article>

@@ -4,6 +4,9 @@ The blended-spectrum presence kernel of two texts counts the byte n-grams, of on
 bytes, that occur in both. Some training texts serve as landmarks (the Nyström method): a text
 is described by its kernel values with them. Kernel ridge regression fits one column of weights
 per language, one versus the rest. A batch of texts is scored with two matrix products.
+
+The likeliest language is given only to texts that look like it: enough of their three-byte
+n-grams must be familiar from its training texts. How many is set on texts held out of those.
 """
 
 from __future__ import annotations
@@ -24,7 +27,11 @@ TEXTS_PER_LANGUAGE, LANDMARKS = 400, 192
 #: n-grams found in fewer training texts are left out; of the others the most frequent are kept.
 LEAST_TEXTS, VOCABULARY = 3, 6000
 RIDGE = 1e-2
-#: What a text without letters gets.
+#: One training text in so many is held out to set how familiar a text must be.
+HELD_OUT = 4
+#: Share of the held-out texts that may be odd ones, and standard errors by which a short text may fall below the limit.
+ODD, SLACK = 0.05, 2
+#: What a text gets that has no letters or is in none of the learned languages.
 UNKNOWN = "und"
 _CHUNK = 1 << 20
 _ROWS = 256
@@ -35,7 +42,8 @@ _SYMBOL = np.zeros(256, dtype=np.int32)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[128:192] = 27 + np.arange(64) % 32
 _SYMBOL[192:] = 59 + np.arange(64) % 5
-_CODES = 64 + 64**2 + 64**3
+_TRIPLES = 64 + 64**2
+_CODES = _TRIPLES + 64**3
 
 
 def mark_ngrams(data: np.ndarray, columns: np.ndarray, row: np.ndarray) -> None:
@@ -45,17 +53,43 @@ def mark_ngrams(data: np.ndarray, columns: np.ndarray, row: np.ndarray) -> None:
         two = one[:-1] * 64 + one[1:]
         row[columns[one]] = 1
         row[columns[two + 64]] = 1
-        row[columns[two[:-1] * 64 + one[2:] + (64 + 64**2)]] = 1
+        row[columns[two[:-1] * 64 + one[2:] + _TRIPLES]] = 1
+
+
+def count_ngrams(data: np.ndarray) -> np.ndarray:
+    """How often a text has each n-gram of one to three bytes."""
+    out = np.zeros(_CODES, dtype=np.int64)
+    for at in range(0, len(data), _CHUNK):
+        one = _SYMBOL[data[at : at + _CHUNK + 2]]
+        own = one[:_CHUNK]
+        two = one[:-1] * 64 + one[1:]
+        out += np.bincount(np.concatenate([own, two[:_CHUNK] + 64, two[:-1] * 64 + one[2:] + _TRIPLES]), minlength=_CODES)
+    return out
+
+
+def count_familiar(data: np.ndarray, familiar: np.ndarray) -> tuple[int, int]:
+    """How many of the three-byte n-grams of a text are familiar ones, and how many it has."""
+    found = 0
+    for at in range(0, len(data), _CHUNK):
+        one = _SYMBOL[data[at : at + _CHUNK + 2]]
+        found += int(np.count_nonzero(familiar[(one[:-2] * 64 + one[1:-1]) * 64 + one[2:]]))
+    return found, max(0, len(data) - 2)
 
 
 @dataclass
 class LanguageModel:
-    """The kept n-grams, the landmarks as presence rows over them, and weights per landmark and language."""
+    """The kept n-grams, the landmarks as presence rows over them, and weights per landmark and language.
+
+    ``familiar`` marks the three-byte n-grams of each language, and ``limits`` has the share of
+    them that a text in it must have.
+    """
 
     languages: list[str]
     ngrams: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
+    familiar: np.ndarray
+    limits: np.ndarray
 
     def columns(self) -> np.ndarray:
         out = np.full(_CODES, len(self.ngrams), dtype=np.int16)
@@ -63,7 +97,7 @@ class LanguageModel:
         return out
 
     def predict(self, data: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of the likeliest language and its score for each text."""
+        """Position of the likeliest language and its score for each text; -1 and 0 if the text does not look like it."""
         best, score = [], []
         for first in range(0, len(offsets) - 1, _ROWS):
             ends = offsets[first : first + _ROWS + 1]
@@ -72,10 +106,18 @@ class LanguageModel:
                 mark_ngrams(data[a:b], columns, present[row])
             votes = kernel(present[:, :-1], self.landmarks) @ self.weights
             odds = np.exp((votes - votes.max(axis=1, keepdims=True)) * 8)
-            best.append(votes.argmax(axis=1))
-            score.append(odds.max(axis=1) / odds.sum(axis=1))
+            likeliest = votes.argmax(axis=1)
+            fits = np.array([self.fits(data[a:b], k) for a, b, k in zip(ends, ends[1:], likeliest)], dtype=bool)
+            best.append(np.where(fits, likeliest, -1))
+            score.append(np.where(fits, odds.max(axis=1) / odds.sum(axis=1), 0))
         return np.concatenate([*best, np.zeros(0, int)]), np.concatenate([*score, np.zeros(0)])
 
+    def fits(self, data: np.ndarray, language: int) -> bool:
+        """Whether a text has as many n-grams of a language as texts in it do, but for chance in short ones."""
+        found, count = count_familiar(data, self.familiar[language])
+        limit = self.limits[language]
+        return found >= limit * count - SLACK * np.sqrt(count * limit * (1 - limit))
+
 
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Shared n-grams of every pair of presence rows, scaled so that a row has 1 with itself."""
@@ -83,8 +125,30 @@ def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T / sizes[0][:, None] / sizes[1]
 
 
-def fit(ngrams: list[np.ndarray], labels: list[str]) -> LanguageModel:
-    """Fit on the n-grams present in each training text; rows come in a fixed order."""
+def familiar_ngrams(ngrams: list[np.ndarray], counts: list[np.ndarray], labels: list[str], languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The three-byte n-grams of each language, and the share of them that a text in it must have.
+
+    The share lies halfway between what held-out texts in the language have, but for a few odd
+    ones, and what those in the other languages have. A language with too few texts to hold one
+    out has no limit.
+    """
+    familiar, limits = np.zeros((len(languages), 64**3), dtype=bool), np.zeros(len(languages))
+    triples = [(codes[codes >= _TRIPLES] - _TRIPLES, n[codes >= _TRIPLES]) for codes, n in zip(ngrams, counts)]
+    own = [[t for t, label in zip(triples, labels) if label == name and len(t[0])] for name in languages]
+    held_out = [texts[HELD_OUT - 1 :: HELD_OUT] for texts in own]
+    for k, texts in enumerate(own):
+        learned = [codes for at, (codes, _) in enumerate(texts) if at % HELD_OUT != HELD_OUT - 1]
+        found = np.bincount(np.concatenate([*learned, np.zeros(0, np.int64)]).astype(np.int64), minlength=64**3)
+        familiar[k] = found >= min(LEAST_TEXTS, max(1, len(learned) // 10))
+        shares = [[n[familiar[k][codes]].sum() / n.sum() for codes, n in group] for group in held_out]
+        others = [x for j, group in enumerate(shares) if j != k for x in group]
+        if shares[k]:
+            limits[k] = min(np.quantile(shares[k], ODD), (np.quantile(shares[k], ODD) + np.median(others or [0])) / 2)
+    return familiar, limits
+
+
+def fit(ngrams: list[np.ndarray], counts: list[np.ndarray], labels: list[str]) -> LanguageModel:
+    """Fit on the n-grams present in each training text and their counts; rows come in a fixed order."""
     languages = sorted(set(labels))
     found = np.bincount(np.concatenate([*ngrams, np.zeros(0, np.int64)]).astype(np.int64), minlength=_CODES)
     keep = np.argsort(-found, kind="stable")[:VOCABULARY]
@@ -105,39 +169,41 @@ def fit(ngrams: list[np.ndarray], labels: list[str]) -> LanguageModel:
     balance = 1 / np.maximum(target.sum(axis=0), 1)
     weight = (target @ balance)[:, None]
     ridge = np.linalg.solve(mapped.T @ (mapped * weight) + RIDGE * np.eye(mapped.shape[1]), mapped.T @ (target * weight))
-    return LanguageModel(languages, keep, landmarks, (whiten @ ridge).astype(np.float32))
+    return LanguageModel(languages, keep, landmarks, (whiten @ ridge).astype(np.float32), *familiar_ngrams(ngrams, counts, labels, languages))
 
 
 def train(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each non-null lang, chosen by the hash of their id.
 
-    Only the sets of n-grams of the chosen texts reach the driver, each of bounded size.
+    Only the n-grams of the chosen texts and their counts reach the driver, each of bounded size.
     """
     known = documents.filter("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
     chosen = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).select("doc_id", F.col("lang").alias("label"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same = np.arange(_CODES)
         for batch in batches:
             data, offsets = utf8_buffers(batch.column(1))
-            sets = []
+            sets, counts = [], []
             for a, b in zip(offsets, offsets[1:]):
-                row = np.zeros(_CODES, dtype=bool)
-                mark_ngrams(data[a:b], same, row)
+                row = count_ngrams(data[a:b])
                 sets.append(np.flatnonzero(row).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "label", "ngrams"])
+                counts.append(row[sets[-1]].astype(np.int32))
+            found = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (sets, counts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *found], names=["doc_id", "label", "ngrams", "counts"])
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "label")
-    found = sorted(texts.mapInArrow(describe, "doc_id long, label string, ngrams binary").collect(), key=lambda r: (r.label, r.doc_id))
-    return fit([np.frombuffer(r.ngrams, dtype=np.int32) for r in found], [r.label for r in found])
+    found = sorted(texts.mapInArrow(describe, "doc_id long, label string, ngrams binary, counts binary").collect(), key=lambda r: (r.label, r.doc_id))
+    ngrams, counts = ([np.frombuffer(r[name], dtype=np.int32) for r in found] for name in ("ngrams", "counts"))
+    return fit(ngrams, counts, [r.label for r in found])
 
 
 def predict_language(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row of ``documents``, with ``lang_pred`` and ``score``.
 
-    The whole text is read and nothing else. Null texts and texts without a letter get ``und``
-    and score 0; so does every text if the model knows no language.
+    The whole text is read and nothing else. Null texts, texts without a letter and texts that
+    look like none of the learned languages get ``und`` and score 0; so does every text if the
+    model knows no language.
     """
     def compute(texts: pa.Array, letters: pa.Array) -> list[pa.Array]:
         known = letters.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
