@@ -81,6 +81,15 @@ def test_long_lists_link_a_large_group_of_near_copies(spark, monkeypatch):
     assert {k: r["component_id"] for k, r in found.items()} == {k: 0 if k < 60 else k for k in range(90)}
 
 
+def test_long_lists_are_split_by_enough_hashes(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SHORT_LIST", 5)
+    # all share hash 500 in their fourth place, the first two also 900 in their tenth
+    low = lambda k: [*range(10 * k, 10 * k + 3), 500, *range(600 + 5 * k, 605 + 5 * k), 900 if k < 3 else 900 + k, *range(1000 * k, 1000 * k + 54)]
+    heads = spark.createDataFrame([(k, 100, low(k)[: near_copies.LISTED + near_copies.NEXT]) for k in range(1, 12)], "id long, n long, low array<long>")
+    keys = [{r.key for r in near_copies._listed(heads).collect() if r.id == k} for k in (1, 2)]
+    assert keys[0] & keys[1]
+
+
 def test_fingerprints_follow_the_edited_text(documents, texts):
     found = by_id(scaled_sketches.fingerprints(documents))
     order = sorted(range(len(texts)), reverse=True)

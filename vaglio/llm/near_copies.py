@@ -5,7 +5,8 @@ enough. One hash function orders all shingles, and a sketch keeps the smallest h
 
 * Documents with equal sets form a class, and only one of each class takes part in what follows.
 * Inverted lists of the retained hashes bring together documents that share some of their
-  smallest ones; linked documents miss each other there with odds of about one in a million.
+  smallest ones. Linked documents miss each other there, split lists included, with odds of about
+  five in a million at 80 percent of similarity and one in two million at 85.
 * A list too long to compare all its documents is split by the next hashes they share. Where
   that does not help, many documents are alike; there, shingles that no other of them has rule
   out most pairs.
@@ -28,8 +29,8 @@ from vaglio.llm.common import saved, small_batches, table
 from vaglio.llm.components import connected_components
 from vaglio.llm.word_hashes import shingles, words_of_texts
 
-#: Hashes in a sketch; the first few of them are listed, and a few more may split a long list.
-SKETCH, LISTED, NEXT = 64, 8, 4
+#: Hashes in a sketch; the first few of them are listed, and as many after each may split its list if that is long.
+SKETCH, LISTED, NEXT = 64, 8, 8
 #: Documents in a list that are all compared with each other, at most.
 SHORT_LIST = 48
 #: Standard errors by which an estimate may fall short before a pair is dropped.
