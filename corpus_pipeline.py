@@ -27,9 +27,15 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies; documents without an id stay."""
-    copies = near_copies.near_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(saved(copies, "near_copies"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the smallest doc_id; ids may be missing or repeated."""
+    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    found = near_copies.near_copies(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    found = saved(found, "near_copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    copies = saved(found.select("_row").join(kept, "_row", "left_anti"), "copies")
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

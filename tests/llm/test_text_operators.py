@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vaglio.llm import (
     byte_bpe, html_content, language_id, near_copies, quality_model, quality_rules, scaled_sketches, source_mix, token_shards, warc_bundles, word_hashes
 )
@@ -90,6 +91,14 @@ def test_long_lists_are_split_by_enough_hashes(spark, monkeypatch):
     assert keys[0] & keys[1]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("c")), (3, text("c")), (3, text("d")), (None, text("a")), (4, None), (4, None)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    expected = [(1, text("a")), (None, text("b")), (2, text("c")), (3, text("d")), (4, None), (4, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
 def test_fingerprints_follow_the_edited_text(documents, texts):
     found = by_id(scaled_sketches.fingerprints(documents))
     order = sorted(range(len(texts)), reverse=True)
