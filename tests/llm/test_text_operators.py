@@ -99,6 +99,13 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    long = [f"w{k}" for k in range(4000)]
+    frame = spark.createDataFrame([(" ".join(long[k : k + 14]), " ".join(long)) for k in range(0, 3900, 20)], "short string, long string")
+    shares = [r[0] for r in frame.select(scaled_sketches.containment(scaled_sketches.sketch(F.col("short")), scaled_sketches.sketch(F.col("long")))).collect()]
+    assert set(shares) <= {1.0, None} and shares.count(None) < len(shares) / 50
+
+
 def test_fingerprints_follow_the_edited_text(documents, texts):
     found = by_id(scaled_sketches.fingerprints(documents))
     order = sorted(range(len(texts)), reverse=True)

@@ -16,7 +16,7 @@ from vaglio.llm.common import let, saved, table, words
 #: Words in a shingle; a shorter text is one shingle.
 SHINGLE = 5
 #: One hash in so many is kept.
-SCALE = 8
+SCALE = 2
 _LARGEST = (1 << 63) // SCALE
 #: Documents in a range of ids that is put in order by one task, about; quantiles that bound the ranges.
 RANGE_ROWS, MOST_EDGES = 5_000, 1_000
@@ -47,8 +47,13 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 if the first is empty."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated share of the first text's shingles that the second has; 1 if the first is empty.
+
+    Only hashes below the fixed fraction count, which both texts keep alike; null if the first has none.
+    """
+    common = F.filter(a, lambda x: x < _LARGEST)
+    share = let(common, lambda own: F.when(F.size(own) > 0, F.size(F.array_intersect(own, b)) / F.size(own)))
+    return F.when(F.size(a) == 0, 1.0).otherwise(share)
 
 
 def _ranged(ids: DataFrame) -> Column:
@@ -74,9 +79,9 @@ def _ranged(ids: DataFrame) -> Column:
 
 
 def with_next(documents: DataFrame, ranged: Column) -> DataFrame:
-    """Every row with the text and sketch of the next one in descending doc_id; the last gets the first.
+    """Every row with the text of the next one in descending doc_id; the last gets the first.
 
-    ``documents`` has doc_id, text and sketch. Ranges of ids are put in order side by side. The
+    ``documents`` has doc_id and text. Ranges of ids are put in order side by side. The
     first row of each range also visits the range above, to follow its last row.
     """
     tops = documents.select(ranged.alias("range"), "doc_id").groupBy("range").agg(F.max("doc_id").alias("doc_id"))
@@ -86,11 +91,9 @@ def with_next(documents: DataFrame, ranged: Column) -> DataFrame:
     own = F.struct(F.col("_range").alias("_at"), F.lit(False).alias("_visits"))
     visit = F.struct(F.col("_above").alias("_at"), F.lit(True).alias("_visits"))
     place = F.explode(F.when(F.col("_above").isNull(), F.array(own)).otherwise(F.array(own, visit)))
-    placed = placed.select("doc_id", "text", "sketch", place.alias("_place")).select("doc_id", "text", "sketch", "_place.*")
-    # one window over one shuffle brings both values of the next row
+    placed = placed.select("doc_id", "text", place.alias("_place")).select("doc_id", "text", "_place.*")
     order = Window.partitionBy("_at").orderBy("_visits", F.desc("doc_id"), "text")
-    found = placed.withColumn("_next", F.lead(F.struct("text", "sketch")).over(order)).filter("not _visits")
-    return found.select("doc_id", "text", "sketch", F.col("_next.text").alias("next_text"), F.col("_next.sketch").alias("next_sketch"))
+    return placed.withColumn("next_text", F.lead("text").over(order)).filter("not _visits").select("doc_id", "text", "next_text")
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -104,7 +107,10 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     """
     own = documents.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranged = _ranged(own.select("doc_id"))
-    followed = with_next(own.withColumn("sketch", sketch(F.col("text"))), ranged)
+    # sketches are made after the shuffle, which would hardly compress them
+    followed = with_next(own, ranged)
+    for name in ("text", "next_text"):
+        followed = followed.select("*", F.explode(F.array(sketch(F.col(name)))).alias(name.replace("text", "sketch")))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
     followed = followed.select("*", F.char_length("text").cast("long").alias("n_chars"), F.explode(F.array(edited)).alias("edited"))
