@@ -15,28 +15,32 @@ is ``und``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaglio.llm.common import saved, small_batches, table
-from vaglio.llm.word_hashes import mix
+from vaglio.llm.word_hashes import shingles, text_words, words_of_texts
 
 #: Words of the longest phrase, and the least number of times that a phrase must occur.
 LONGEST, LEAST = 3, 10
 #: One word in so many ends a chunk; a chunk without such a word ends after so many.
-TRIGGER, LONG_CHUNK = 4, 64
+TRIGGER, LONG_CHUNK = 16, 64
 #: A phrase goes if a longer one has at least this share of its occurrences, in percent.
 ABSORBED = 50
 #: Phrases reported for each language.
 TOP = 2000
 #: Bytes of text parsed at once, about.
 RUN = 1 << 20
+#: Bits of the map of frequent phrases, and chunks whose phrases are counted together.
+BITS, TOGETHER = 1 << 26, 1 << 17
 
 _PLAIN = bytes(32 if b == 9 else 10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _runs(data: bytes) -> Iterator[bytes]:
@@ -71,8 +75,7 @@ def parse(text: bytes, longest: int = LONGEST) -> Iterator[tuple[bytes, int]]:
         starts, ends, pieces = _words(data)
         if not len(starts):
             continue
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODE[data])])
-        final = mix(sums[ends] - sums[starts]) % np.uint64(TRIGGER) == 0
+        final = text_words(data) % np.uint64(TRIGGER) == 0
         first = np.append(True, final[:-1] | (pieces[1:] != pieces[:-1]))
         at = np.arange(len(starts))
         first |= (at - np.maximum.accumulate(np.where(first, at, 0))) % LONG_CHUNK == 0
@@ -116,34 +119,85 @@ def _with_language(lang: str, columns: list[pa.ChunkedArray], names: list[str])
     return iter(found.to_batches())
 
 
-def phrase_counts(chunks: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, size, n``: occurrences of every phrase of up to ``longest`` words, counted in the distinct chunks."""
+def frequent_bits(counts: DataFrame) -> np.ndarray:
+    """The hashes of the phrases in ``counts`` (``lang, phrase``) as a bitmap of :data:`BITS` bits.
+
+    The bitmap keeps its size however many phrases there are; where two share a bit, a rare phrase
+    may pass for a frequent one, which costs time but no result.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), dtype=object)
-            for lang in dict.fromkeys(langs):
-                part = batch.filter(pa.array(langs == lang))
-                data = "\n".join(part.column(1).to_pylist()).encode()
-                starts, ends, chunk = _words(np.frombuffer(data, dtype=np.uint8))
-                own, n = part.column(2).to_numpy(), part.column(3).to_numpy()
-                heads = np.searchsorted(chunk, np.arange(len(own)))
-                place = np.arange(len(starts)) - heads[chunk]
-                left = _ends_of_groups(chunk) - np.arange(len(starts))
-                phrases, sizes, counts = [], [], []
-                for size in range(1, longest + 1):
-                    at = np.flatnonzero((place < own[chunk]) & (left >= size))
-                    phrases += [data[a:b] for a, b in zip(starts[at].tolist(), ends[at + size - 1].tolist())]
-                    sizes.append(np.full(len(at), size, np.int32))
-                    counts.append(n[chunk[at]])
-                rows = pa.table({"phrase": pa.array(phrases, pa.binary()), "size": np.concatenate(sizes), "n": np.concatenate(counts)})
-                summed = rows.group_by(["phrase", "size"]).aggregate([("n", "sum")]).combine_chunks()
-                yield from _with_language(lang, [summed["phrase"].cast(pa.string()), summed["size"], summed["n_sum"]], ["phrase", "size", "n"])
+            langs = batch.column(0).to_pylist()
+            bits = [_bits(lang, shingles(words, len(words)))[0] for lang, words in zip(langs, words_of_texts(batch.column(1)))]
+            bits = np.array(bits, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bits >> 5), pa.array(1 << (bits & 31))], names=["place", "bit"])
+
+    found = counts.select("lang", "phrase").mapInArrow(run, "place long, bit long").groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(BITS >> 5, dtype=np.uint32)
+    out[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def _bits(lang: str, hashes: np.ndarray) -> np.ndarray:
+    return ((hashes ^ np.uint64(crc32(lang.encode()))) % np.uint64(BITS)).astype(np.int64)
+
+
+def phrase_counts(chunks: DataFrame, sizes: range, frequent: np.ndarray | None = None) -> DataFrame:
+    """``lang, phrase, size, n``: occurrences of the phrases of ``sizes`` words, counted in the distinct chunks.
+
+    With ``frequent``, phrases that start or end with a phrase of one word less outside that bitmap are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= TOGETHER:
+                yield from count(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield from count(pa.Table.from_batches(held))
+
+    def count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for lang in rows["lang"].unique().to_pylist():
+            part = rows.filter(pc.equal(rows["lang"], lang))
+            data = "\n".join(part["chunk"].to_pylist()).encode()
+            starts, ends, chunk = _words(np.frombuffer(data, dtype=np.uint8))
+            own, n = part["own"].to_numpy(), part["n"].to_numpy()
+            place = np.arange(len(starts)) - np.searchsorted(chunk, np.arange(len(own)))[chunk]
+            left = _ends_of_groups(chunk) - np.arange(len(starts))
+            phrases, lengths, counts = [], [], []
+            for size in sizes:
+                at = np.flatnonzero((place < own[chunk]) & (left >= size))
+                if frequent is not None and len(at):
+                    parts = _bits(lang, shingles(text_words(np.frombuffer(data, dtype=np.uint8)), size - 1))
+                    known = frequent[parts >> 5] >> (parts & 31).astype(np.uint32) & 1 == 1
+                    at = at[known[at] & known[at + 1]]
+                phrases += [data[a:b] for a, b in zip(starts[at].tolist(), ends[at + size - 1].tolist())]
+                lengths.append(np.full(len(at), size, np.int32))
+                counts.append(n[chunk[at]])
+            found = pa.table({"phrase": pa.array(phrases, pa.binary()), "size": np.concatenate(lengths), "n": np.concatenate(counts)})
+            summed = found.group_by(["phrase", "size"]).aggregate([("n", "sum")]).combine_chunks()
+            yield from _with_language(lang, [summed["phrase"].cast(pa.string()), summed["size"], summed["n_sum"]], ["phrase", "size", "n"])
 
     counted = chunks.select("lang", "chunk", "own", "n").mapInArrow(run, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
+def frequent_phrases(chunks: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang, phrase, size, n`` of every phrase of up to ``longest`` words that occurs at least ``least`` times.
+
+    A phrase is never more frequent than its parts, so phrases of three and more words are only
+    counted where both of their halves of one word less may be frequent.
+    """
+    levels = [saved(phrase_counts(chunks, range(1, 3)).filter(F.col("n") >= least), "phrase_counts")]
+    for size in range(3, longest + 1):
+        frequent = frequent_bits(levels[-1].filter(F.col("size") == size - 1))
+        levels.append(saved(phrase_counts(chunks, range(size, size + 1), frequent).filter(F.col("n") >= least), "phrase_counts"))
+    return reduce(DataFrame.union, levels)
+
+
 def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the ``top`` phrases of two to ``longest`` words in each language.
 
@@ -155,7 +209,7 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     """
     chunks = saved(chunk_frequencies(documents, longest), "chunks")
     totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("total"))
-    counts = saved(phrase_counts(chunks, longest).filter(F.col("n") >= least), "phrase_counts")
+    counts = frequent_phrases(chunks, longest, least)
     split = counts.filter("size > 1").withColumn("words", F.split("phrase", " "))
 
     inner = "flatten(transform(sequence(2, size - 1), k -> transform(sequence(1, size - k + 1), i -> array_join(slice(words, i, k), ' '))))"
