@@ -10,8 +10,9 @@ enough. One hash function orders all shingles, and a sketch keeps the smallest h
 * A list too long to compare all its documents is split by the next hashes they share. Where
   that does not help, many documents are alike; there, shingles that no other of them has rule
   out most pairs.
-* In each list one central document is compared with the others first. Only documents that are
-  still in different components are then compared with each other.
+* In each list one central document is compared with the others first, and in long lists several
+  more with those that it leaves apart. Only documents that are still in different components are
+  then compared with each other.
 * The union of two sketches estimates the similarity and drops most other pairs; the rest are
   confirmed on the full sets.
 """
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaglio.llm.common import saved, small_batches, table
@@ -33,6 +34,8 @@ from vaglio.llm.word_hashes import shingles, words_of_texts
 SKETCH, LISTED, NEXT = 64, 8, 8
 #: Documents in a list that are all compared with each other, at most.
 SHORT_LIST = 48
+#: Documents of a long list that are compared with those still apart after the first.
+CENTRES = 16
 #: Standard errors by which an estimate may fall short before a pair is dropped.
 MARGIN = 5
 
@@ -168,17 +171,15 @@ def linked_pairs(documents: DataFrame, sketches: DataFrame, heads: DataFrame, si
     apart = 100 * F.least(*rest) >= percent * (F.greatest(*rest) + F.col("x.own") + F.col("y.own"))
     possible = _similar_sizes(F.col("x.n"), F.col("y.n"), percent) & F.coalesce(apart, F.lit(True))
 
-    # one central document links most of a list
-    centre = lists.groupBy("key").agg(F.min(F.struct(F.coalesce("own", F.lit(0)).alias("rank"), "id", "n", "own")).alias("x"))
-    star = lists.select("key", F.struct("id", "n", "own").alias("y")).join(saved(centre, "centres"), "key")
-    star = star.filter((F.col("x.id") != F.col("y.id")) & possible)
-    star = star.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    links = confirmed(estimated(star, sketches, percent), documents, size, percent)
+    # a central document links most of a list, and several more link most of what is still apart in a long one
+    grouped, links = lists.withColumn("component", F.col("id")), None
+    for centres, longer_than in ((1, 0), (CENTRES, SHORT_LIST)):
+        stars = _with_centres(grouped.filter(F.col("length") > longer_than), centres, possible)
+        found = confirmed(estimated(stars, sketches, percent), documents, size, percent)
+        links = found if links is None else links.union(found)
+        grouped = _still_apart(lists, links)
 
     # then only documents that are still apart are compared, in the first long list that both are in
-    grouped = lists.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    grouped = saved(grouped.join(saved(mixed, "mixed_lists"), "key"), "grouped_lists")
     once = F.coalesce(F.col("key") == F.array_min(F.array_intersect("x.keys", "y.keys")), F.lit(True))
     still = (F.col("x.component") != F.col("y.component")) & possible
     others = _pairs(grouped.filter(F.col("length") > SHORT_LIST), still & once)
@@ -186,6 +187,22 @@ def linked_pairs(documents: DataFrame, sketches: DataFrame, heads: DataFrame, si
     return links.union(confirmed(estimated(others, sketches, percent), documents, size, percent))
 
 
+def _with_centres(lists: DataFrame, centres: int, possible: Column) -> DataFrame:
+    """Pairs of each document with those of the ``centres`` most ordinary ones in its lists that are in other components."""
+    ranked = Window.partitionBy("key").orderBy(F.coalesce("own", F.lit(0)), "id")
+    entry = lambda name: F.struct("id", "n", "own", "component").alias(name)
+    centre = lists.withColumn("place", F.row_number().over(ranked)).filter(F.col("place") <= centres).select("key", entry("x"))
+    met = lists.select("key", entry("y")).join(saved(centre, "centres"), "key").filter((F.col("x.component") != F.col("y.component")) & possible)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _still_apart(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose documents are in more than one component of ``links``, with each document's component."""
+    grouped = lists.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    return saved(grouped.join(saved(mixed, "mixed_lists"), "key"), "grouped_lists")
+
+
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents`` with a doc_id.
 
