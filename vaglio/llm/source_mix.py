@@ -49,9 +49,10 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
     open_weight = F.sum("weight").over(everything) - F.sum("weight").over(before) + F.col("weight")
     level = (F.sum("source_size").over(everything) - stopped) / open_weight
     levels = limits.withColumn("level", level)
-    # the first source that does not stop below the level of itself and those after it sets the level of all
-    final = F.min(F.when(F.col("stop") >= F.col("level"), F.struct("stop", "level"))).over(everything)["level"]
-    target = F.least("limit", F.coalesce(final * F.col("weight"), F.col("limit")))
+    # the first source that does not stop below the level of itself and those after it sets the level of all;
+    # of sources that stop together, that is the one with the highest level
+    final = F.min(F.when(F.col("stop") >= F.col("level"), F.struct("stop", -F.col("level")))).over(everything)["col2"]
+    target = F.least("limit", F.coalesce(-final * F.col("weight"), F.col("limit")))
     return levels.select("source", "source_size", target.alias("target"))
 
 
