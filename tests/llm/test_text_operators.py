@@ -187,7 +187,9 @@ def test_texts_in_no_learned_language_are_told_apart(spark):
     rows += [(360, "Мой дядя самых честных правил", "xx"), (361, "人人生而自由在尊严和权利上一律平等", "xx")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language_id.predict_language(frame, language_id.train(frame.filter("doc_id < 200")), ("doc_id", "lang")).filter("doc_id >= 200")
-    assert {(r.lang, r.lang_pred) for r in found.collect()} == {("en", "en"), ("de", "de"), ("xx", language_id.UNKNOWN)}
+    rows = found.collect()
+    assert {(r.lang, r.lang_pred, r.fits) for r in rows if r.lang != "xx"} == {("en", "en", True), ("de", "de", True)}
+    assert {(r.lang_pred in ("en", "de"), r.fits) for r in rows if r.lang == "xx"} == {(True, False)}
 
 
 def test_main_text_leaves_side_matter_out():

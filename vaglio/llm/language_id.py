@@ -5,8 +5,8 @@ bytes, that occur in both. Some training texts serve as landmarks (the Nyström
 is described by its kernel values with them. Kernel ridge regression fits one column of weights
 per language, one versus the rest. A batch of texts is scored with two matrix products.
 
-The likeliest language is given only to texts that look like it: enough of their three-byte
-n-grams must be familiar from its training texts. How many is set on texts held out of those.
+A text looks like its likeliest language if enough of its three-byte n-grams are familiar from
+the training texts. How many is set on texts held out of those.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ RIDGE = 1e-2
 HELD_OUT = 4
 #: Share of the held-out texts that may be odd ones, and standard errors by which a short text may fall below the limit.
 ODD, SLACK = 0.05, 2
-#: What a text gets that has no letters or is in none of the learned languages.
+#: What a text without letters gets.
 UNKNOWN = "und"
 _CHUNK = 1 << 20
 _ROWS = 256
@@ -96,9 +96,9 @@ class LanguageModel:
         out[self.ngrams] = np.arange(len(self.ngrams))
         return out
 
-    def predict(self, data: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of the likeliest language and its score for each text; -1 and 0 if the text does not look like it."""
-        best, score = [], []
+    def predict(self, data: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position of the likeliest language and its score for each text, and whether the text looks like it."""
+        best, score, familiar = [], [], []
         for first in range(0, len(offsets) - 1, _ROWS):
             ends = offsets[first : first + _ROWS + 1]
             present = np.zeros((len(ends) - 1, len(self.ngrams) + 1), dtype=np.float32)
@@ -107,10 +107,10 @@ class LanguageModel:
             votes = kernel(present[:, :-1], self.landmarks) @ self.weights
             odds = np.exp((votes - votes.max(axis=1, keepdims=True)) * 8)
             likeliest = votes.argmax(axis=1)
-            fits = np.array([self.fits(data[a:b], k) for a, b, k in zip(ends, ends[1:], likeliest)], dtype=bool)
-            best.append(np.where(fits, likeliest, -1))
-            score.append(np.where(fits, odds.max(axis=1) / odds.sum(axis=1), 0))
-        return np.concatenate([*best, np.zeros(0, int)]), np.concatenate([*score, np.zeros(0)])
+            familiar.append(np.array([self.fits(data[a:b], k) for a, b, k in zip(ends, ends[1:], likeliest)], dtype=bool))
+            best.append(likeliest)
+            score.append(odds.max(axis=1) / odds.sum(axis=1))
+        return np.concatenate([*best, np.zeros(0, int)]), np.concatenate([*score, np.zeros(0)]), np.concatenate([*familiar, np.zeros(0, bool)])
 
     def fits(self, data: np.ndarray, language: int) -> bool:
         """Whether a text has as many n-grams of a language as texts in it do, but for chance in short ones."""
@@ -199,22 +199,22 @@ def train(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langu
 
 
 def predict_language(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every row of ``documents``, with ``lang_pred`` and ``score``.
+    """The columns ``keep`` of every row of ``documents``, with ``lang_pred``, ``score`` and ``fits``.
 
-    The whole text is read and nothing else. Null texts, texts without a letter and texts that
-    look like none of the learned languages get ``und`` and score 0; so does every text if the
-    model knows no language.
+    The whole text is read and nothing else. ``lang_pred`` is the likeliest of the learned
+    languages, and ``fits`` tells whether the text looks like it at all. Null texts and texts
+    without a letter get ``und`` and score 0; so does every text if the model knows no language.
     """
     def compute(texts: pa.Array, letters: pa.Array) -> list[pa.Array]:
         known = letters.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
-        best, score = np.full(len(known), -1), np.zeros(len(known))
+        best, score, fits = np.full(len(known), -1), np.zeros(len(known)), known
         if known.any():
-            best, score = model.predict(*utf8_buffers(texts), model.columns())
+            best, score, fits = model.predict(*utf8_buffers(texts), model.columns())
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        return [pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0), pa.float64())]
+        return [pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0), pa.float64()), pa.array(fits & known)]
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return with_results(documents, [letters], keep, compute, "lang_pred string, score double")
+    return with_results(documents, [letters], keep, compute, "lang_pred string, score double, fits boolean")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
