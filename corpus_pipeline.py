@@ -14,36 +14,60 @@ from vaglio.llm import byte_bpe, language_id, near_copies, quality_model, source
 from vaglio.llm.common import saved, table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``text, document``: all other columns in one struct, so that no name of theirs can clash with a stage's own."""
+    return docs.select("text", F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("document"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return found.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that the quality model, fitted on the labelled ones, predicts to be good."""
+    """The documents that the quality model, fitted on the labelled ones, predicts to be good.
+
+    Null and empty texts are scored like any other; equal texts get equal scores.
+    """
     model = quality_model.train(docs, table(spark, source_dir, "labels"))
-    return quality_model.score_quality(docs, model, tuple(docs.columns)).filter("predicted = 1").select(*docs.columns)
+    return unpacked(quality_model.score_quality(packed(docs), model, ("text", "document")).filter("predicted = 1"), docs)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents in a language that the model has learned from the labelled ones; all others go."""
-    found = language_id.predict_language(docs, language_id.train(docs), tuple(docs.columns))
-    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    """The documents in a language that the model has learned from the labelled ones; all others go.
+
+    Null texts and texts without a letter are in none.
+    """
+    found = language_id.predict_language(packed(docs), language_id.train(docs), ("text", "document"))
+    return unpacked(found.filter(F.col("fits") & (F.col("lang_pred") != language_id.UNKNOWN)), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One row of each group of near copies, the one with the smallest doc_id; ids may be missing or repeated."""
-    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
-    found = near_copies.near_copies(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    found = found.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
-    found = saved(found, "near_copies")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
-    kept = found.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    copies = saved(found.select("_row").join(kept, "_row", "left_anti"), "copies")
-    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, the one with the smallest doc_id; ids may be missing or repeated.
+
+    Texts without words are nobody's copy.
+    """
+    keyed = saved(packed(docs).withColumn("row", F.monotonically_increasing_id()), "keyed_documents")
+    found = near_copies.near_copies(keyed.select(F.col("row").alias("doc_id"), "text"))
+    ids = keyed.select("row", F.col("document.doc_id").alias("doc_id"))
+    found = saved(found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"), "near_copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = saved(found.select("row").join(kept, "row", "left_anti"), "copies")
+    return unpacked(keyed.join(copies, "row", "left_anti"), docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents as often as the mix by source weights takes them, whole ones only."""
+    """The documents as often as the mix by source weights takes them, whole ones only.
+
+    Documents without words are never taken. Rows that repeat a doc_id are taken equally often.
+    """
     taken = source_mix.mix(source_mix.with_sizes(docs)).filter("taken > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    found = docs.join(saved(copies.filter("_copies > 0"), "mix_copies"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = taken.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+    copies = saved(copies.filter("copies > 0"), "mix_copies")
+    # both sides grow with the documents, so neither is ever held in memory as a whole
+    found = packed(docs).hint("merge").join(copies, F.col("document.doc_id").eqNullSafe(F.col("id")))
+    return unpacked(found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
