@@ -10,6 +10,7 @@ import pytest
 from vaglio.plans import analysis, cleaning, features, profiling, quality
 from vaglio.plans.catalogue import cleaned_artists, cleaned_tracks
 from vaglio.sources.tables import read_table
+from vaglio.sources.versions import current_version
 
 TRACK_FEATURE_JOBS = {
     "swear_ratio": features.swear_ratio,
@@ -118,10 +119,11 @@ def test_approximate_distinct_counts_job(spark, small_dir):
 def test_cleaning_job_writes_its_reports(spark, tiny_dir, tmp_path):
     folder = str(tmp_path / "clean")
     cleaned = cleaning.clean_tracks(spark, tiny_dir, folder)
+    version = current_version(spark, folder)
     assert cleaned.count() == read_table(spark, tiny_dir, "tracks").count()
     for report in ["cast_tracks", "quality_summary", "rule_coverage", "sparse_rows", "sparse_track_count", "correlated_pairs"]:
-        assert spark.read.parquet(f"{folder}/{report}").schema.fields, report
-    back = cleaning.read_cleaned_tracks(spark, f"{folder}/tracks")
+        assert spark.read.parquet(f"{version}/{report}").schema.fields, report
+    back = cleaning.read_cleaned_tracks(spark, folder)
     assert back.count() == cleaned.count()
 
 

@@ -37,46 +37,50 @@ from vaglio.plans.music import (
 )
 from vaglio.plans.quality import save_quality_report
 from vaglio.plans.reports import save_and_reload, save_counts, save_report
-from vaglio.session import run_dir
+from vaglio.session import output_dir
 from vaglio.sources.csv import read_csv, write_csv
+from vaglio.sources.versions import current_version, new_version, publish
 
 
-def read_cleaned_tracks(spark: SparkSession, path: str) -> DataFrame:
-    """Read a cleaned track CSV export back under the cleaned track schema."""
-    return read_csv(spark, path, CLEAN_TRACK_SCHEMA)
+def read_cleaned_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned tracks that were saved last in ``folder``, under the cleaned track schema."""
+    return read_csv(spark, f"{current_version(spark, folder)}/tracks", CLEAN_TRACK_SCHEMA)
 
 
-def read_cleaned_artists(spark: SparkSession, path: str) -> DataFrame:
-    """Read a cleaned artist CSV export back under the cleaned artist schema."""
-    return read_csv(spark, path, CLEAN_ARTIST_SCHEMA)
+def read_cleaned_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned artists that were saved last in ``folder``, under the cleaned artist schema."""
+    return read_csv(spark, f"{current_version(spark, folder)}/artists", CLEAN_ARTIST_SCHEMA)
 
 
-def export_cleaned_artists(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Cast the artists and save them as CSV in ``output_dir``; return the cleaned table."""
-    artists = cleaned_artists(spark, source_dir)
-    write_csv(artists, output_dir)
-    return artists
+def _save_csv(table: DataFrame, folder: str, name: str) -> str:
+    """Save a table as CSV, in place of what an earlier run saved in ``folder``; return the new files' path."""
+    version = new_version(folder)
+    write_csv(table, f"{version}/{name}")
+    publish(table.sparkSession, version)
+    return f"{version}/{name}"
 
 
-def clean_artists(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cleaned artists, saved as CSV (below a new run folder unless ``output_dir`` is given)."""
-    return export_cleaned_artists(spark, source_dir, output_dir or f"{run_dir(spark, 'clean-artists')}/artists")
+def clean_artists(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """The cleaned artists, saved as CSV in place of those of an earlier run."""
+    artists = cleaned_artists(spark, source_dir)
+    _save_csv(artists, folder or output_dir(spark, "clean-artists"), "artists")
+    return artists
 
 
-def clean_tracks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_tracks(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Run the track cleaning job and return the cleaned tracks.
 
     The raw text is cast once and the cast table is written to the run
     folder; every report then reads that Parquet copy, so the casts are not
     repeated per report and each report's plan starts from a short lineage.
 
-    Writes, below ``output_dir`` (a new run folder by default): the cast
-    table, the quality summary and rule coverage of the cast table, the
-    sparse rows at 30% with their count, the correlation screen, and the
-    cleaned table as CSV in ``tracks``. None of these may exist yet: the job
-    never replaces earlier output.
+    Writes a new version of ``folder``: the cast table, the quality summary
+    and rule coverage of the cast table, the sparse rows at 30% with their
+    count, the correlation screen, and the cleaned table as CSV in
+    ``tracks``. Once all of it is there it takes the place of the version
+    before (see :mod:`vaglio.sources.versions`).
     """
-    folder = output_dir or run_dir(spark, "clean-tracks")
+    folder = new_version(folder or output_dir(spark, "clean-tracks"))
     cast = save_and_reload(cast_tracks_of(spark, source_dir), folder, "cast_tracks")
 
     report = quality_report(cast, track_rules(), ROW_ID, TRACK_DUPLICATE_IGNORE)
@@ -96,18 +100,17 @@ def clean_tracks(spark: SparkSession, source_dir: str, output_dir: str | None =
 
     cleaned = clean_tracks_table(cast)
     write_csv(cleaned, f"{folder}/tracks")
+    publish(spark, folder)
     return cleaned
 
 
-def track_csv_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the cleaned tracks as CSV and read the files back under the cleaned schema."""
-    path = output_dir or f"{run_dir(spark, 'track-export')}/tracks"
-    write_csv(cleaned_tracks(spark, source_dir), path)
-    return read_cleaned_tracks(spark, path)
+def track_csv_round_trip(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Save the cleaned tracks as CSV, in place of earlier ones, and read the files back under the cleaned schema."""
+    path = _save_csv(cleaned_tracks(spark, source_dir), folder or output_dir(spark, "track-export"), "tracks")
+    return read_csv(spark, path, CLEAN_TRACK_SCHEMA)
 
 
-def reload_cleaned_artists(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def reload_cleaned_artists(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Save the cleaned artists as CSV, as the cleaning job does, and reload them for feature work."""
-    path = output_dir or f"{run_dir(spark, 'artist-export')}/artists"
-    export_cleaned_artists(spark, source_dir, path)
-    return read_cleaned_artists(spark, path)
+    path = _save_csv(cleaned_artists(spark, source_dir), folder or output_dir(spark, "artist-export"), "artists")
+    return read_csv(spark, path, CLEAN_ARTIST_SCHEMA)

@@ -13,8 +13,9 @@ from vaglio.plans.features import with_swear_ratio
 from vaglio.plans.models import AUDIO_FEATURES, LYRIC_FEATURES, fit_regressor
 from vaglio.plans.music import ROW_ID, TRACK_SPARSE_THRESHOLD, TRACK_TYPES, track_rules
 from vaglio.plans.reports import save_and_reload, save_report
-from vaglio.session import cut_lineage, run_dir
+from vaglio.session import cut_lineage, output_dir, run_dir
 from vaglio.sources.tables import NA_TOKENS, null_na_tokens, read_table
+from vaglio.sources.versions import new_version, publish
 
 TRACK_COLUMNS = tuple(name for name, _ in TRACK_TYPES)
 #: Inputs of the popularity check.
@@ -46,15 +47,17 @@ def merged(tracks: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFra
     return both.join(newest, ["id", "_new", ROW_ID], "left_semi").select(*names), deliveries.where(sparse)
 
 
-def merge_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_deliveries(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the delivered records into the tracks, save both the result and what was set aside.
 
-    Writes ``catalogue`` and ``set_aside`` below ``output_dir``, by default a new folder for each run.
+    Writes ``catalogue`` and ``set_aside`` as a new version of ``folder``, which takes the place of an earlier run's.
     """
-    folder = output_dir or run_dir(spark, "merged-deliveries")
+    version = new_version(folder or output_dir(spark, "merged-deliveries"))
     catalogue, aside = merged(read_table(spark, source_dir, "tracks"), read_table(spark, source_dir, "deliveries"))
-    save_report(aside, folder, "set_aside")
-    return save_and_reload(catalogue, folder, "catalogue")
+    save_report(aside, version, "set_aside")
+    found = save_and_reload(catalogue, version, "catalogue")
+    publish(spark, version)
+    return found
 
 
 def quality_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:

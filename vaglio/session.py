@@ -44,6 +44,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/vaglio/{name}-{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the versions of its output unless told otherwise: one folder for all runs, below :func:`shared_dir`."""
+    return f"{shared_dir(spark)}/vaglio/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved in the shared checkpoint folder (``DataFrame.checkpoint``).
 
