@@ -160,3 +160,15 @@ def test_dense_rank_with_salted_join_back_matches_the_plain_rank(spark):
     plain = {r["row_id"]: r["rk"] for r in groups.dense_rank_within(df, "g", "v", "rk").collect()}
     salted = {r["row_id"]: r["rk"] for r in groups.dense_rank_within(df, "g", "v", "rk", spread_by="row_id", hot_rows=10).collect()}
     assert salted == plain and len(salted) == 300
+
+
+def test_a_spread_hidden_by_rounding_is_found(spark):
+    rows = [(None if i % 2 else float(i), 1e6 + i * 1e-3 if i % 2 == 0 else -1e6, 7.0 if i % 2 == 0 else 9.0) for i in range(100)]
+    df = spark.createDataFrame(rows, "x double, far double, same double").repartition(3)
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in stats.correlation_matrix(df, ["x", "far", "same"]).collect()}
+    assert got["x", "far"] == pytest.approx(1.0, abs=1e-6) and got["x", "same"] is None and got["far", "same"] == pytest.approx(-1.0)
+
+
+def test_correlation_of_no_rows_is_undefined(spark):
+    df = spark.createDataFrame([], "x double, y double")
+    assert {r["corr"] for r in stats.correlation_matrix(df, ["x", "y"]).collect()} == {None}

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType
 
 from vaglio.functions.sql import ident
+from vaglio.operators.moments import product_sums
+
+#: Share of a column's squared scores below which its spread may be lost in rounding.
+HIDDEN_SPREAD = 1e-6
 
 
 def _as_double_sql(df: DataFrame, name: str) -> str:
@@ -72,49 +77,71 @@ def _pearson() -> Column:
     return F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(r))
 
 
+def pair_correlations(df: DataFrame, columns: Sequence[str]) -> dict[tuple[int, int], float | None]:
+    """Pearson r of every two columns by position, each pair once and in order; None where it is undefined.
+
+    A row becomes one vector of its standard scores, their squares and flags for the values that
+    are present. The sums of products of that vector's entries hold all that the pairs need, so the
+    work for a row is one small matrix update. Where the spread of a column over a pair's rows is
+    so small that rounding may hide it, the pair is summed again with Spark's stable aggregates.
+    """
+    size = len(columns)
+    if not size:
+        return {}
+    shape = column_moments(df, columns).first()
+    scores, flags = [], []
+    for i, c in enumerate(columns):
+        v, centre, spread = _as_double_sql(df, c), shape[f"_mean{i}"] or 0.0, shape[f"_sd{i}"] or 1.0
+        scores.append(f"coalesce(({v} - {centre!r}D) / {spread!r}D, 0D)")
+        flags.append(f"CAST({v} IS NOT NULL AS DOUBLE)")
+    names = [f"_z{i}" for i in range(size)]
+    rows = df.selectExpr(*(f"{x} AS {n}" for x, n in zip(scores, names)), *(f"{x} AS _p{i}" for i, x in enumerate(flags)))
+    sums = product_sums(rows, [*names, *(f"{n} * {n}" for n in names), *(f"_p{i}" for i in range(size))])
+    z, squares, present = (slice(k * size, (k + 1) * size) for k in range(3))
+    n, total, square = sums[present, present], sums[z, present], sums[squares, present]
+    with np.errstate(all="ignore"):
+        spread = square - total**2 / n
+        r = (sums[z, z] - total * total.T / n) / np.sqrt(spread * spread.T)
+    constant = [shape[f"_min{i}"] == shape[f"_max{i}"] for i in range(size)]
+    found, unsure = {}, []
+    for i in range(size):
+        for j in range(i, size):
+            known = n[i, j] >= 2 and not constant[i] and not constant[j]
+            if known and min(spread[i, j] / max(square[i, j], 1e-300), spread[j, i] / max(square[j, i], 1e-300)) < HIDDEN_SPREAD:
+                unsure.append((i, j))
+            found[i, j] = (1.0 if i == j else float(np.clip(r[i, j], -1, 1))) if known else None
+    if unsure:
+        again = _pair_moments(df, columns, unsure).select("i", "j", _pearson().alias("corr")).collect()
+        found |= dict.fromkeys(unsure) | {(x["i"], x["j"]): x["corr"] for x in again}
+    return found
+
+
+def _correlations(df: DataFrame, rows: list[tuple[str, str, float | None]]) -> DataFrame:
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, diagonal included.
 
     Columns: ``col_a, col_b, corr``; ``len(columns) ** 2`` rows. Each pair uses
-    the rows where both values are present; booleans count as 0/1. Only the
-    upper triangle is computed; each of its rows is then emitted in both
-    orientations by a generator, so the aggregation runs once.
+    the rows where both values are present; booleans count as 0/1. The sums
+    are taken when this is called.
     """
     columns = list(columns)
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    upper = _pair_moments(df, columns, pairs).select("i", "j", _pearson().alias("corr"))
-    both = upper.selectExpr(
-        "inline(CASE WHEN i = j THEN array(named_struct('a', i, 'b', j, 'corr', corr)) "
-        "ELSE array(named_struct('a', i, 'b', j, 'corr', corr), named_struct('a', j, 'b', i, 'corr', corr)) END)"
-    )
-    names = F.array(*[F.lit(c) for c in columns])
-    return both.select(
-        F.element_at(names, F.col("a") + 1).alias("col_a"),
-        F.element_at(names, F.col("b") + 1).alias("col_b"),
-        F.col("corr"),
-    )
+    found = pair_correlations(df, columns)
+    places = range(len(columns))
+    return _correlations(df, [(columns[i], columns[j], found[min(i, j), max(i, j)]) for i in places for j in places])
 
 
 def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.8) -> DataFrame:
     """Pairs ``(col_a, col_b)`` with ``col_a`` before ``col_b`` and ``|r| > threshold``.
 
     Columns: ``col_a, col_b, corr``; the sign is kept and undefined
-    correlations are never reported. Only the pairs above the diagonal are
-    computed.
+    correlations are never reported.
     """
     columns = list(columns)
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    names = F.array(*[F.lit(c) for c in columns])
-    return (
-        _pair_moments(df, columns, pairs)
-        .select("i", "j", _pearson().alias("corr"))
-        .where(F.abs(F.col("corr")) > F.lit(threshold))
-        .select(
-            F.element_at(names, F.col("i") + 1).alias("col_a"),
-            F.element_at(names, F.col("j") + 1).alias("col_b"),
-            F.col("corr"),
-        )
-    )
+    found = pair_correlations(df, columns)
+    return _correlations(df, [(columns[i], columns[j], r) for (i, j), r in found.items() if i < j and r is not None and abs(r) > threshold])
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
