@@ -164,10 +164,12 @@ def test_top_values_per_field_ranks_within_each_field(spark, rows):
     assert got == [("k", 1, "a", 3), ("k", 2, "b", 2), ("s", 1, "nan", 4), ("s", 2, "x", 2), ("s", 3, "y", 1)]
 
 
-@pytest.mark.parametrize("hot_rows", [0, 3])
-def test_duplicates_with_hot_groups_spread_over_tasks(spark, hot_rows):
+def test_duplicates_with_hot_groups_spread_over_tasks(spark):
     data = [(i, "same" if i % 3 else f"v{i % 7}", None) for i in range(300)]
     df = spark.createDataFrame(data, "row_id long, a string, b string")
-    plain = sorted(tuple(r) for r in duplicates.duplicate_rows(df, "row_id", hot_rows=10**9).collect())
-    salted = sorted(tuple(r) for r in duplicates.duplicate_rows(df, "row_id", hot_rows=hot_rows).collect())
-    assert salted == plain and len(plain) == 300 - 1 - 7
+    first, expected = {}, []
+    for row in sorted(map(tuple, df.collect())):
+        if first.setdefault(row[1:], row[0]) != row[0]:
+            expected.append((row[0], first[row[1:]]))
+    found = sorted(tuple(r) for r in duplicates.duplicate_rows(df, "row_id").collect())
+    assert found == expected and len(found) == 300 - 1 - 7

@@ -145,12 +145,10 @@ def test_salted_join_equals_a_plain_join(spark, how):
         [(i, "hot" if i % 3 else rnd.choice(["a", "b", "z", None])) for i in range(400)], "row_id long, k string"
     )
     dim = spark.createDataFrame([("hot", 1), ("a", 2), ("b", 3), ("c", 4)], "key string, v int")
-    hot = fact.groupBy("k").count().where("count > 50").select("k")
-    salted = joins.salted_join(fact, dim, [("k", "key")], how, hot, "row_id", salts=5)
+    salted = joins.salted_join(fact, dim, [("k", "key")], how, "row_id", salts=5)
     plain = fact.join(dim, fact["k"] == dim["key"], how)
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    assert hot.count() == 1
 
 
 def test_dense_rank_with_salted_join_back_matches_the_plain_rank(spark):
@@ -158,7 +156,7 @@ def test_dense_rank_with_salted_join_back_matches_the_plain_rank(spark):
     rows = [(i, "hot" if i % 2 else rnd.choice(["x", None]), rnd.choice([None, 1, 5, 9])) for i in range(300)]
     df = spark.createDataFrame(rows, "row_id long, g string, v long")
     plain = {r["row_id"]: r["rk"] for r in groups.dense_rank_within(df, "g", "v", "rk").collect()}
-    salted = {r["row_id"]: r["rk"] for r in groups.dense_rank_within(df, "g", "v", "rk", spread_by="row_id", hot_rows=10).collect()}
+    salted = {r["row_id"]: r["rk"] for r in groups.dense_rank_within(df, "g", "v", "rk", spread_by="row_id").collect()}
     assert salted == plain and len(salted) == 300
 
 

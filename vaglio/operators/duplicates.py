@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from vaglio.functions.sql import ident, string
-from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
+from vaglio.operators.joins import salted_join
 from vaglio.session import cut_lineage
 
 
@@ -64,25 +64,22 @@ def _groups(df: DataFrame, row_id: str, ignore: Iterable[str], saved: bool = Fal
     return keyed, groups
 
 
-def duplicate_rows(df: DataFrame, row_id: str, ignore: Iterable[str] = (), hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def duplicate_rows(df: DataFrame, row_id: str, ignore: Iterable[str] = ()) -> DataFrame:
     """Rows that repeat an earlier row: ``row_id, first_row_id``.
 
     Two rows are equal when every column except ``row_id`` and ``ignore`` is
     equal, NULL equal to NULL (compared through :func:`row_digest_sql`). In
     each group the smallest ``row_id`` is the original and is not reported.
     The ``(row id, digest)`` pairs are computed once and checkpointed (a few
-    dozen bytes per row), so the group aggregate, the hot-group count and
-    the join back all read them instead of digesting every row again. This
-    runs one Spark job when called. The row ids are joined back to the groups on the digest; a group of more
-    than ``hot_rows`` copies is spread over many tasks by
-    :func:`~vaglio.operators.joins.salted_join`, so even a record copied a
-    billion times never lands in one task.
+    dozen bytes per row), so the group aggregate and the join back both read
+    them instead of digesting every row again. This runs one Spark job when
+    called. The rows of a group are joined back over several tasks (see
+    :func:`~vaglio.operators.joins.salted_join`), however many copies it has.
     """
     keyed, groups = _groups(df, row_id, ignore, saved=True)
     firsts = groups.select(F.col("_fp").alias("_gfp"), "_first")
-    hot = groups.where(F.col("_n") > hot_rows).select("_fp")
     return (
-        salted_join(keyed, firsts, [("_fp", "_gfp")], "inner", hot, "_rid")
+        salted_join(keyed, firsts, [("_fp", "_gfp")], "inner", "_rid")
         .where(F.col("_rid") != F.col("_first"))
         .select(F.col("_rid").alias(row_id), F.col("_first").alias("first_row_id"))
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaglio.operators.columns import col
-from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
-from vaglio.session import cut_lineage
+from vaglio.operators.joins import salted_join
 
 
 def group_rate(df: DataFrame, key: str, flag: str, count_name: str, total_name: str, rate_name: str) -> DataFrame:
@@ -28,42 +27,20 @@ def group_rate(df: DataFrame, key: str, flag: str, count_name: str, total_name:
 
 
 def dense_rank_within(
-    df: DataFrame,
-    group: str,
-    value: str,
-    output: str,
-    descending: bool = True,
-    spread_by: str | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    df: DataFrame, group: str, value: str, output: str, descending: bool = True, spread_by: str | None = None
 ) -> DataFrame:
     """Add the dense rank of ``value`` within ``group``; NULL for a missing group or value.
 
     The rank is computed over the distinct ``(group, value)`` pairs rather
     than over all rows, so a group holding a large share of the table only
-    brings its distinct values into one task; the ranks are then joined back.
-    With ``spread_by`` (a column such as a row id), a pair held by more than
-    ``hot_rows`` rows is joined back over many tasks by
-    :func:`~vaglio.operators.joins.salted_join`; the pair counts come from the
-    same aggregate that finds the distinct pairs, which is then checkpointed
-    (one Spark job when called) so the ranking and the hot-pair list read it
-    once.
+    brings its distinct values into one task. The ranks are then joined back
+    over several tasks for each pair, spread by a hash of ``spread_by`` such
+    as a row id (see :func:`~vaglio.operators.joins.salted_join`).
     """
-    pairs = (
-        df.where(col(group).isNotNull() & col(value).isNotNull())
-        .groupBy(col(group).alias("_g"), col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    if spread_by is not None:
-        pairs = cut_lineage(pairs)
+    pairs = df.where(col(group).isNotNull() & col(value).isNotNull()).select(col(group).alias("_g"), col(value).alias("_v")).distinct()
     order = F.desc("_v") if descending else F.asc("_v")
     ranks = pairs.withColumn(output, F.dense_rank().over(Window.partitionBy("_g").orderBy(order)).cast("long"))
-    ranks = ranks.select("_g", "_v", output)
-    if spread_by is None:
-        cond = (df[group] == ranks["_g"]) & (df[value] == ranks["_v"])
-        return df.join(ranks, cond, "left").drop("_g", "_v")
-    hot = pairs.where(F.col("_n") > hot_rows).select(F.col("_g").alias(group), F.col("_v").alias(value))
-    joined = salted_join(df, ranks, [(group, "_g"), (value, "_v")], "left", hot, spread_by)
-    return joined.drop("_g", "_v")
+    return salted_join(df, ranks, [(group, "_g"), (value, "_v")], "left", spread_by).drop("_g", "_v")
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from vaglio.operators.columns import col
 
-# A key is hot when it holds more than this many rows; there are at most rows / HOT_KEY_ROWS hot keys.
-HOT_KEY_ROWS = 1_000_000
-# Number of tasks a hot key's rows are spread over.
-HOT_KEY_SALTS = 64
+# Tasks that the rows of every key are spread over in a salted join.
+SALTS = 16
 
 
 def lookup_join(
@@ -81,46 +79,18 @@ def recode(
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[tuple[str, str]],
-    how: str,
-    hot_keys: DataFrame,
-    spread_by: str,
-    salts: int = HOT_KEY_SALTS,
+    left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], how: str, spread_by: str | None = None, salts: int = SALTS
 ) -> DataFrame:
-    """Join ``left`` to ``right`` (unique on its keys) when a few keys hold very many left rows.
+    """Join ``left`` to ``right``, narrow rows that are unique on their keys, when a key may hold very many left rows.
 
     ``keys`` pairs left and right key columns (plain equality, so NULL keys
-    never match); ``how`` is ``inner`` or ``left``. ``hot_keys`` holds the
-    left key values that are hot, in columns named like the left keys; it
-    must be small by construction, such as the keys counted above
-    :data:`HOT_KEY_ROWS` rows (at most rows / HOT_KEY_ROWS of them), and is
-    broadcast. Left rows of a hot key, and left rows with a NULL key, are
-    spread over ``salts`` tasks by a hash of ``spread_by``; the right rows of
-    hot keys are copied once per salt. Every other key joins as usual, so
-    the one task a key lands in never holds more than a cold key's rows.
+    never match); ``how`` is ``inner`` or ``left``. The left rows of every
+    key, missing keys included, are spread over ``salts`` tasks by a hash of
+    ``spread_by`` (of all columns by default), and each right row is copied
+    once for each of them. Adaptive execution can't do this where the right
+    side is an aggregate.
     """
-    left_keys = [k for k, _ in keys]
-    right_keys = [k for _, k in keys]
-    hot = hot_keys.select(*[col(k).alias(f"_hot{i}") for i, k in enumerate(left_keys)]).withColumn(
-        "_is_hot", F.lit(True)
-    )
-
-    def tag(df: DataFrame, names: list[str]) -> DataFrame:
-        cond = reduce(lambda a, b: a & b, [df[n] == hot[f"_hot{i}"] for i, n in enumerate(names)])
-        return df.join(F.broadcast(hot), cond, "left").drop(*[f"_hot{i}" for i in range(len(names))])
-
-    missing_key = reduce(lambda a, b: a | b, [col(k).isNull() for k in left_keys])
-    spread = F.pmod(F.xxhash64(col(spread_by)), F.lit(salts))
-    tagged = tag(left, left_keys)
-    tagged = tagged.withColumn("_salt", F.when(F.col("_is_hot") | missing_key, spread).otherwise(F.lit(0))).drop(
-        "_is_hot"
-    )
-    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted = tag(right, right_keys).withColumn("_right_salt", F.explode(copies)).drop("_is_hot")
-    cond = reduce(
-        lambda a, b: a & b,
-        [tagged[lk] == salted[rk] for lk, rk in keys] + [tagged["_salt"] == salted["_right_salt"]],
-    )
-    return tagged.join(salted, cond, how).drop("_salt", "_right_salt")
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*map(col, [spread_by] if spread_by else left.columns)), F.lit(salts)))
+    copied = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    pairs = [salted[lk] == copied[rk] for lk, rk in keys] + [salted["_salt"] == copied["_right_salt"]]
+    return salted.join(copied, reduce(lambda a, b: a & b, pairs), how).drop("_salt", "_right_salt")

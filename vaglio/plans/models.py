@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vaglio.functions import features as fx
 from vaglio.operators.columns import col
-from vaglio.operators.joins import HOT_KEY_ROWS, salted_join
+from vaglio.operators.joins import salted_join
 from vaglio.plans.catalogue import cleaned_artists, cleaned_tracks
 from vaglio.plans.features import with_aggressiveness, with_calendar_features, with_swear_ratio
 from vaglio.plans.music import CATALOGUE_AS_OF, ROW_ID
@@ -60,13 +60,7 @@ def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(col("id_author").alias("_key"))
         .agg(F.min(fx.birth_year(col("birth_date"))).alias("_birth_year"))
     )
-    hot = (
-        cleaned.groupBy("id_artist")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > HOT_KEY_ROWS)
-        .select("id_artist")
-    )
-    joined = salted_join(tracks, births, [("id_artist", "_key")], "left", hot, ROW_ID)
+    joined = salted_join(tracks, births, [("id_artist", "_key")], "left", ROW_ID)
     derived = {
         "artist_age_at_release": col("year") - F.col("_birth_year"),
         "explicit_flag": col("explicit").cast("int"),
