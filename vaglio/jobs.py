@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaglio.plans import analysis, cleaning, deliveries, features, models, network, profiling, quality
+from vaglio.plans import analysis, cleaning, deliveries, features, measures, models, network, profiling, quality
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -94,6 +94,8 @@ JOBS: dict[str, Job] = {
     "distinct_keys": analysis.sparse_artist_keys,
     "cascade_impact": analysis.cascade_counts,
     "sparse_artist_impact": analysis.sparse_artist_impact,
+    "fill_track_gaps": measures.filled_measures,
+    "unusual_tracks": measures.unusual_tracks,
     # learning
     "track_clustering": models.track_clusters,
     "popularity_prediction": models.popularity_predictions,
@@ -103,6 +105,8 @@ JOBS: dict[str, Job] = {
     # deliveries and links
     "merge_deliveries": deliveries.merge_deliveries,
     "quality_by_delivery": deliveries.quality_by_delivery,
+    "delivery_drift": deliveries.delivery_drift,
     "artist_link_repair": network.artist_link_repair,
     "collaboration_network": network.collaboration_network,
+    "misspelt_names": network.misspelt_names,
 }

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaglio.functions.sql import ident, in_list
-from vaglio.operators.columns import is_missing_sql
+from vaglio.operators.columns import is_missing_sql, numeric_fields
+from vaglio.operators.drift import category_drift, number_drift
 from vaglio.operators.quality import applicable
 from vaglio.plans.catalogue import cast_table
 from vaglio.plans.features import with_swear_ratio
@@ -21,6 +22,8 @@ TRACK_COLUMNS = tuple(name for name, _ in TRACK_TYPES)
 #: Inputs of the popularity check.
 MEASURES = LYRIC_FEATURES + AUDIO_FEATURES + ("duration_ms", "year", "month", "explicit", "stats_pageviews", "track_number")
 FOLDS = 5
+#: Columns whose values are compared one by one between deliveries and catalogue.
+CATEGORIES = ("language", "album_type", "explicit", "modified_popularity")
 
 
 def cast_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +74,15 @@ def quality_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def delivery_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each column of each delivery file is from the catalogue, to find files with other units, codes or habits."""
+    tracks = cast_table(null_na_tokens(read_table(spark, source_dir, "tracks"), TRACK_COLUMNS), TRACK_TYPES, strict=False)
+    records = cast_deliveries(spark, source_dir)
+    numbers = [name for name, kind in numeric_fields(tracks.select(*TRACK_COLUMNS).schema) if kind != "boolean"]
+    found = number_drift(records, tracks, "file_name", numbers).union(category_drift(records, tracks, "file_name", CATEGORIES))
+    return found.withColumnRenamed("part", "file_name")
+
+
 def cross_validated(table: DataFrame, columns: tuple[str, ...], label: str) -> DataFrame:
     """Every row of ``table`` with ``predicted`` and ``baseline`` from the rows of the other folds.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaglio.operators.similar_text import similar_pairs
 from vaglio.plans.catalogue import cleaned_artists, cleaned_tracks
 from vaglio.plans.music import ROW_ID
 from vaglio.session import cut_lineage
@@ -42,6 +43,32 @@ def artist_link_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return broken_links(cleaned_tracks(spark, source_dir), cleaned_artists(spark, source_dir))
 
 
+def credited_names() -> Column:
+    """``names``: the artist and guests of a track, each once, without white space around them."""
+    guests = F.split(F.coalesce("featured_artists", F.lit("")), ",")
+    names = F.transform(F.concat(guests, F.array(F.coalesce("name_artist", F.lit("")))), stripped)
+    return F.array_distinct(F.array_remove(names, "")).alias("names")
+
+
+def misspelt(tracks: DataFrame) -> DataFrame:
+    """``name, likely_name, distance, n_tracks, likely_n_tracks`` of every two credited names that differ by few letters.
+
+    ``likely_name`` is credited on more tracks, or comes first in code-point order if both are
+    credited equally often. Names may differ by one letter in five.
+    """
+    counts = cut_lineage(tracks.select(F.explode(credited_names()).alias("text")).groupBy("text").agg(F.count(F.lit(1)).alias("n")))
+    pairs = similar_pairs(counts, "text")
+    for side in "ab":
+        pairs = pairs.join(counts.select(F.col("text").alias(side), F.struct((-F.col("n")).alias("less"), "text", "n").alias(f"_{side}")), side)
+    rare, frequent = F.greatest("_a", "_b"), F.least("_a", "_b")
+    return pairs.select(rare["text"].alias("name"), frequent["text"].alias("likely_name"), "distance", rare["n"].alias("n_tracks"), frequent["n"].alias("likely_n_tracks"))
+
+
+def misspelt_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist and guest names that are probably another spelling of a name credited more often."""
+    return misspelt(cleaned_tracks(spark, source_dir))
+
+
 def partners(tracks: DataFrame) -> DataFrame:
     """``artist, n_partners, n_tracks, influence`` of every name credited together with another.
 
@@ -50,9 +77,7 @@ def partners(tracks: DataFrame) -> DataFrame:
     and jumps to any artist with probability 0.15. The first guess is each
     artist's share of all link weights, which is already close.
     """
-    guests = F.split(F.coalesce("featured_artists", F.lit("")), ",")
-    names = F.transform(F.concat(guests, F.array(F.coalesce("name_artist", F.lit("")))), stripped)
-    credits = tracks.select(F.array_distinct(F.array_remove(names, "")).alias("names")).where("size(names) > 1")
+    credits = tracks.select(credited_names()).where("size(names) > 1")
     artists = credits.select(F.explode("names").alias("artist")).groupBy("artist").agg(F.count(F.lit(1)).alias("n_tracks"))
     one = credits.select("names", F.explode("names").alias("artist")).select("artist", F.explode("names").alias("partner"))
     links = cut_lineage(one.where("artist <> partner").groupBy("artist", "partner").agg(F.count(F.lit(1)).alias("weight")))
