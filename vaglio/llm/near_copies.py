@@ -8,8 +8,8 @@ enough. One hash function orders all shingles, and a sketch keeps the smallest h
   smallest ones. Linked documents miss each other there, split lists included, with odds of about
   five in a million at 80 percent of similarity and one in two million at 85.
 * A list too long to compare all its documents is split by the next hashes they share. Where
-  that does not help, many documents are alike; there, shingles that no other of them has rule
-  out most pairs.
+  that does not help, many documents are alike. There, two documents either share a rare shingle
+  and meet in its short list, or all their rare shingles set them apart, which rules out most pairs.
 * In each list one central document is compared with the others first. Only documents that are
   still in different components are then compared with each other.
 * The union of two sketches estimates the similarity and drops most other pairs; the rest are
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaglio.llm.common import saved, small_batches, table
@@ -68,6 +68,13 @@ def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _may_link(apart: str, percent: int) -> Column:
+    """Whether the documents ``x`` and ``y`` may be linked if they share none of the shingles that ``apart`` counts."""
+    rest = F.least(*(F.col(f"{x}.n") - F.col(f"{x}.{apart}") for x in "xy"))
+    enough = 100 * rest >= percent * (F.col("x.n") + F.col("y.n") - rest)
+    return _similar_sizes(F.col("x.n"), F.col("y.n"), percent) & F.coalesce(enough, F.lit(True))
+
+
 def _frequent(lists: DataFrame) -> DataFrame:
     """The entries of lists that hold more than one document, with the length of their list."""
     lengths = lists.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
@@ -81,6 +88,25 @@ def _pairs(lists: DataFrame, condition: Column) -> DataFrame:
     return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
+def _pairs_apart(lists: DataFrame, condition: Column, percent: int) -> DataFrame:
+    """Pairs in different components that share a long list and may be linked without a rare shingle in common.
+
+    One of the two is outside the largest component of the list. Its own rare shingles leave few
+    sizes that a partner may have, and it meets only the documents of those sizes.
+    """
+    members = lists.groupBy("key", "component").agg(F.count("*").alias("members"))
+    largest = members.groupBy("key").agg(F.max(F.struct("members", "component")).alias("largest"))
+    outside = lists.join(largest, "key").filter(F.col("component") != F.col("largest.component"))
+    entry = F.struct("id", "n", "rare", "component", "keys")
+    rest, size = F.col("n") - F.col("rare"), F.col("size")
+    fits = _similar_sizes(F.col("n"), size, percent) & (100 * rest >= percent * (F.col("n") + size - rest))
+    sizes = lists.select("key", F.col("n").alias("size")).distinct()
+    x = saved(outside.join(sizes, "key").filter(fits).select("key", "size", entry.alias("x")), "outside_documents")
+    met = x.join(lists.select("key", F.col("n").alias("size"), entry.alias("y")), ["key", "size"])
+    met = met.filter((F.col("x.component") != F.col("y.component")) & _may_link("rare", percent) & condition)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def estimated(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs whose similarity, estimated from the union of their sketches, may reach ``percent``."""
     goal = percent / 100
@@ -125,8 +151,8 @@ def confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
     return saved(joined.mapInArrow(run, "a long, b long"), "confirmed_pairs")
 
 
-def _own_shingles(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``id, own``: how many shingles of each of the documents ``ids`` no other of them has."""
+def _shingles_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id, shingle``: every distinct shingle of the documents ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,11 +160,28 @@ def _own_shingles(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 found = shingle_set(words, size)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], names=["id", "shingle"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    once = texts.mapInArrow(run, "id long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    return texts.mapInArrow(run, "id long, shingle long")
+
+
+def _own_shingles(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id, own``: how many shingles of each of the documents ``ids`` no other of them has."""
+    once = _shingles_of(documents, ids, size).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     return once.filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
 
 
+def _rare_shingles(documents: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
+    """``id, n, shingle, holders, place``: the shingles that at most ``SHORT_LIST`` of the documents ``sizes`` (id, n) have.
+
+    ``place`` counts a document's shingles from 1, those with the fewest holders first.
+    """
+    found = saved(_shingles_of(documents, sizes, size), "shingles_of_similar")
+    holders = found.groupBy("shingle").agg(F.count("*").alias("holders")).filter(F.col("holders") <= SHORT_LIST)
+    rarest_first = Window.partitionBy("id").orderBy("holders", "shingle")
+    placed = found.join(holders, "shingle").withColumn("place", F.row_number().over(rarest_first))
+    return saved(placed.join(sizes.select("id", "n"), "id").select("id", "n", "shingle", "holders", "place"), "rare_shingles")
+
+
 def _listed(heads: DataFrame) -> DataFrame:
     """``key, id, n, length``: each document in the lists of its smallest hashes, long lists split by the next ones.
 
@@ -159,19 +202,25 @@ def linked_pairs(documents: DataFrame, sketches: DataFrame, heads: DataFrame, si
     lists = _listed(heads)
     dense = lists.filter(F.col("length") > SHORT_LIST)
     # in lists that stay long: the keys of each document, and the shingles that no other of them has
-    keys = dense.groupBy("id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-    keys = saved(keys, "dense_documents")
-    known = keys.join(_own_shingles(documents, keys.select("id"), size), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    lists = saved(lists.join(saved(known, "own_shingles"), "id", "left"), "described_lists")
-
-    rest = [F.col(f"{x}.n") - F.col(f"{x}.own") for x in "xy"]
-    apart = 100 * F.least(*rest) >= percent * (F.greatest(*rest) + F.col("x.own") + F.col("y.own"))
-    possible = _similar_sizes(F.col("x.n"), F.col("y.n"), percent) & F.coalesce(apart, F.lit(True))
+    keys = saved(dense.groupBy("id").agg(F.max("n").alias("n"), F.array_sort(F.collect_set("key")).alias("keys")), "dense_documents")
+    known = keys.join(_own_shingles(documents, keys, size), "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    known = saved(known, "own_shingles")
+
+    # a link needs this share of either document's shingles, so who has more of its own is linked with nobody there
+    can_link = lambda apart: 100 * (F.col("n") - F.col(apart)) >= percent * F.col("n")
+    rare = _rare_shingles(documents, known.filter(can_link("own")), size)
+    counts = saved(rare.groupBy("id").agg(F.count("*").alias("rare")), "rare_counts")
+    described = known.drop("n").join(counts, "id", "left").withColumn("rare", F.coalesce("rare", F.lit(0)))
+    # linked documents that share a rare shingle share one among the first of both
+    first = rare.filter((F.col("holders") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
+    by_rare = first.select(F.xxhash64(F.lit("rare"), "shingle").alias("key"), "id", "n", F.col("holders").alias("length"))
+    lists = lists.select("key", "id", "n", "length").union(by_rare).join(saved(described, "described_documents"), "id", "left")
+    lists = saved(lists.filter((F.col("length") <= SHORT_LIST) | can_link("own")), "described_lists")
 
     # one central document links most of a list
     centre = lists.groupBy("key").agg(F.min(F.struct(F.coalesce("own", F.lit(0)).alias("rank"), "id", "n", "own")).alias("x"))
     star = lists.select("key", F.struct("id", "n", "own").alias("y")).join(saved(centre, "centres"), "key")
-    star = star.filter((F.col("x.id") != F.col("y.id")) & possible)
+    star = star.filter((F.col("x.id") != F.col("y.id")) & _may_link("own", percent))
     star = star.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     links = confirmed(estimated(star, sketches, percent), documents, size, percent)
 
@@ -180,8 +229,8 @@ def linked_pairs(documents: DataFrame, sketches: DataFrame, heads: DataFrame, si
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     grouped = saved(grouped.join(saved(mixed, "mixed_lists"), "key"), "grouped_lists")
     once = F.coalesce(F.col("key") == F.array_min(F.array_intersect("x.keys", "y.keys")), F.lit(True))
-    still = (F.col("x.component") != F.col("y.component")) & possible
-    others = _pairs(grouped.filter(F.col("length") > SHORT_LIST), still & once)
+    others = _pairs_apart(grouped.filter((F.col("length") > SHORT_LIST) & can_link("rare")), once, percent)
+    still = (F.col("x.component") != F.col("y.component")) & _may_link("own", percent)
     others = others.union(_pairs(grouped.filter(F.col("length") <= SHORT_LIST).drop("keys"), still)).distinct()
     return links.union(confirmed(estimated(others, sketches, percent), documents, size, percent))
 
