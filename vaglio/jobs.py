@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaglio.plans import analysis, cleaning, deliveries, features, measures, models, network, profiling, quality
+from vaglio.plans import analysis, cleaning, deliveries, features, history, lyrics, measures, models, network, profiling, quality
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,6 +83,7 @@ JOBS: dict[str, Job] = {
     "track_features": features.track_features,
     "artist_features": features.artist_features,
     "added_features": features.added_track_features,
+    "artist_history": history.artist_history,
     # analysis
     "correlation_matrix": analysis.track_correlation_matrix,
     "correlated_pairs": analysis.track_correlated_pairs,
@@ -96,6 +97,7 @@ JOBS: dict[str, Job] = {
     "sparse_artist_impact": analysis.sparse_artist_impact,
     "fill_track_gaps": measures.filled_measures,
     "unusual_tracks": measures.unusual_tracks,
+    "signature_words": lyrics.signature_words,
     # learning
     "track_clustering": models.track_clusters,
     "popularity_prediction": models.popularity_predictions,
