@@ -110,3 +110,11 @@ def test_casts_are_plain_expressions(spark):
 
 def test_doubles_that_overflow_are_missing(spark):
     assert cast_values(spark, ["1e308", "1E310", "-1e400", "1e-400"], casts.to_double("v")) == [1e308, None, None, 0.0]
+
+
+def test_integers_with_an_exponent_are_whole_or_not_to_the_last_digit(spark):
+    whole = {"1e3": 1000, "1.50e1": 15, "100e-2": 1, "+2.5E+1": 25, "0.0e-5": 0, "10.0e-1": 1, "9007199254740993e0": 9007199254740993}
+    broken = ["1.0000000000000000001e0", "1.55e1", "1e-30", "10e-2", "1000000000000000000001e-20", "2.5e0"]
+    frame = spark.createDataFrame([(t,) for t in [*whole, *broken]], "t string")
+    found = {r.t: r.n for r in frame.selectExpr("t", f"{casts.long_sql('t', fail_on_fraction=False)} AS n").collect()}
+    assert found == whole | dict.fromkeys(broken)

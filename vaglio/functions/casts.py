@@ -23,9 +23,9 @@ from vaglio.functions.sql import ident, in_list, string
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Number text without an exponent whose fraction has a digit other than 0, and
-# number text with a negative exponent and any digit other than 0.
+# number text with an exponent and any digit other than 0 before it.
 FRACTION_PATTERN = r"^[^eE]*\.[0-9]*[1-9][0-9]*$"
-TINY_PATTERN = r"^[^eE]*[1-9][^eE]*[eE]-"
+SCALED_PATTERN = r"^[^eE]*[1-9][^eE]*[eE]"
 
 # An ISO calendar date, four digits, two digits and two digits.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -81,6 +81,14 @@ def number_text_sql(name: str) -> str:
     return f"try_cast(CASE WHEN {c} RLIKE {string(NUMBER_PATTERN)} THEN {c} END AS DECIMAL(38,18))"
 
 
+def _scaled_fraction_sql(name: str) -> str:
+    """Whether number text with an exponent has more digits after the point than the exponent moves before it."""
+    part = lambda pattern: f"regexp_extract({ident(name)}, {string(pattern)}, 1)"
+    digits, zeros, exponent = part(r"\.([0-9]*)"), part(r"([0.]*)[eE]"), part(r"[eE](.*)$")
+    longer = f"length({digits}) - length(replace({zeros}, '.', '')) > try_cast({exponent} AS BIGINT)"
+    return f"({ident(name)} RLIKE {string(SCALED_PATTERN)} AND {longer})"
+
+
 def whole_to_long_sql(number: str, text_name: str, fail_on_fraction: bool = True) -> str:
     """The integer value of the decimal expression ``number`` (see :func:`number_text_sql`).
 
@@ -89,7 +97,7 @@ def whole_to_long_sql(number: str, text_name: str, fail_on_fraction: bool = True
     """
     c = ident(text_name)
     # digits beyond the decimal's scale are rounded off, so the text itself decides
-    fraction = f"({c} RLIKE {string(FRACTION_PATTERN)} OR ({number} = 0 AND {c} RLIKE {string(TINY_PATTERN)}))"
+    fraction = f"({c} RLIKE {string(FRACTION_PATTERN)} OR {_scaled_fraction_sql(text_name)})"
     whole = f"WHEN {number} = floor({number}) AND NOT {fraction} THEN try_cast({number} AS BIGINT)"
     if not fail_on_fraction:
         return f"CASE {whole} END"
