@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -73,3 +74,22 @@ def test_words_are_runs_of_letters_and_marks(spark):
     found = [tuple(r)[:4] for r in lyrics.marking_words(lyrics.newest_records(frame)).orderBy("id_artist", "position").collect()]
     assert found == [("X", 1, "amore", 2), ("X", 2, "café", 1), ("X", 3, "è", 1)]
     assert lyrics.marking_words(frame.limit(0)).collect() == []
+
+
+def test_words_take_less_room_than_the_lyrics_on_their_way_to_the_artists(spark):
+    # made-up lyrics: 100 artists who each use 600 of 1,000 words of three letters
+    spell = lambda n: "".join(chr(97 + n // 26**k % 26) for k in range(3))
+    texts = [" ".join(spell((7 * artist + k) % 1000) for k in range(600)) for artist in range(100)]
+    frame = spark.createDataFrame([(f"artist {i}", text) for i, text in enumerate(texts)], "id_artist string, lyrics string")
+    kept = lambda: sum(p.stat().st_size for p in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if p.is_file())
+    before = kept()
+    assert lyrics.marking_words(frame).count() == 1000
+    assert kept() - before < sum(map(len, texts))
+
+
+def test_words_of_a_track_travel_together(spark):
+    frame = spark.createDataFrame([("X", "amore volte"), ("X", "amore"), ("Y", "42")], "id_artist string, lyrics string")
+    used = lyrics.words_by_artist(frame)
+    plan = used._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("explode(split(") < plan.index("Exchange hashpartitioning")
+    assert {tuple(r) for r in used.collect()} == {("X", "amore", 2), ("X", "volte", 1)}
